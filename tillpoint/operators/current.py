@@ -29,7 +29,7 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> D
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _bill_order(df: DataFrame) -> list[Column]:
+def bill_order(df: DataFrame) -> list[Column]:
     order = [F.col("synced_at").desc_nulls_last(), F.col("net_amount").desc_nulls_last()]
     rest = [c for c in df.columns if c not in set(BILL_KEY) | {"synced_at", "net_amount"}]
     order += [F.col(c).desc_nulls_last() for c in rest]
@@ -38,7 +38,7 @@ def _bill_order(df: DataFrame) -> list[Column]:
 
 def current_bills(bills: DataFrame) -> DataFrame:
     """The current version of every bill key (sale_id, shop_id, invoice_no)."""
-    return latest_rows(bills, BILL_KEY, _bill_order(bills))
+    return latest_rows(bills, BILL_KEY, bill_order(bills))
 
 
 def distinct_by(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -14,7 +14,12 @@ UNASSIGNED = "Online/Unassigned"
 
 
 def bills_current(t: Tables) -> DataFrame:
-    """Current bills: exact repeats once, the latest version of every key."""
+    """Current bills: exact repeats once, the latest version of every key.
+
+    A curated bill table (``Tables(..., bills_are_current=True)``) is used as
+    it is, so its month partitions prune the report window."""
+    if t.bills_are_current:
+        return t.bills
     return current_bills(t.bills)
 
 

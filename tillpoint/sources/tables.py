@@ -12,6 +12,10 @@ from tillpoint.sources.schemas import SCHEMAS
 class Tables:
     """The source tables of one data set, read lazily by name.
 
+    Example: ``Tables(spark, "/data/pos")`` reads ``/data/pos/bills.parquet``
+    and so on; ``Tables(spark, "/data/pos", frames={"bills": curated},
+    bills_are_current=True)`` points the reports at a curated bill table.
+
     A table is read from ``{folder}/{name}.parquet`` with its declared schema;
     ``frames`` may supply DataFrames that take the place of files (hand-made
     inputs, or tables another job produced). Reads are cached per instance so
@@ -20,11 +24,16 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None, fmt: str = "parquet"):
+                 frames: Mapping[str, DataFrame] | None = None, fmt: str = "parquet",
+                 bills_are_current: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        # True when ``bills`` is already the curated current-bill table (the
+        # output of the bill ingest): reports then skip the version selection
+        # and its shuffle, and month partitions prune the window.
+        self.bills_are_current = bills_are_current
 
     def path(self, name: str) -> str:
         if self.folder is None:
@@ -49,7 +58,7 @@ class Tables:
     def with_frames(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.folder, merged, self.fmt)
+        return Tables(self.spark, self.folder, merged, self.fmt, self.bills_are_current)
 
 
 def load_tables(spark: SparkSession, source) -> Tables:
