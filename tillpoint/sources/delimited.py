@@ -4,7 +4,8 @@ Spark's CSV writer runs per partition, so a report is written as a folder of
 part files without passing through one process. Fields holding the delimiter,
 a quote or a line break are quoted with inner quotes doubled; a null is an
 empty unquoted field and an empty string is a quoted empty field, so both
-survive the round trip. Numbers are written in plain decimal notation.
+survive the round trip; leading and trailing blanks are kept (the writer's
+default would trim them). Numbers are written in plain decimal notation.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
