@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
+from collections import defaultdict
 from decimal import Decimal
 
 import duckdb
@@ -22,42 +22,55 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
-def _norm(v, digits: int):
-    if v is None:
-        return None
-    if isinstance(v, bool):
+def _exact(v):
+    """Value used for grouping rows: everything except doubles, normalised."""
+    if v is None or isinstance(v, (bool, str)):
         return v
     if isinstance(v, float):
-        if math.isnan(v) or math.isinf(v):
-            return str(v)
-        return round(v, digits)
-    if isinstance(v, Decimal):
-        return v.normalize() if v != 0 else Decimal(0)
-    if isinstance(v, int):
-        return Decimal(v)
+        return "<float>"
+    if isinstance(v, (int, Decimal)):
+        d = Decimal(v)
+        return d.normalize() if d != 0 else Decimal(0)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_exact(x) for x in v)
     return v
 
 
-def normalised(rows, digits: int = 6) -> Counter:
-    """Rows as a multiset; decimals exact, doubles to ``digits`` places
-    after scaling to a relative tolerance."""
-    out = Counter()
-    for r in rows:
-        vals = []
-        for v in r:
-            if isinstance(v, float) and v not in (0.0,) and not math.isnan(v) and not math.isinf(v):
-                mag = 10 ** math.floor(math.log10(abs(v)))
-                vals.append(("f", round(v / mag, digits), mag))
-            else:
-                vals.append(_norm(v, digits))
-        out[tuple(vals)] += 1
-    return out
+def _floats(row) -> tuple:
+    return tuple(v for v in row if isinstance(v, float))
+
+
+def _close(a: tuple, b: tuple, rel: float, abs_tol: float) -> bool:
+    for x, y in zip(a, b):
+        if math.isnan(x) and math.isnan(y):
+            continue
+        if not math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol):
+            return False
+    return len(a) == len(b)
 
 
-def diff(spark_rows, ref_rows, digits: int = 6) -> tuple[Counter, Counter]:
-    a, b = normalised(spark_rows, digits), normalised(ref_rows, digits)
-    return a - b, b - a
+def diff(spark_rows, ref_rows, rel: float = 1e-9, abs_tol: float = 1e-6) -> tuple[list, list]:
+    """Rows only in the first and only in the second result, as multisets.
+
+    Non-double values must be equal (decimals compared by value); doubles
+    are compared with a relative tolerance, since the two engines may sum in
+    a different order.
+    """
+    groups = defaultdict(lambda: ([], []))
+    for r in spark_rows:
+        groups[tuple(_exact(v) for v in r)][0].append(_floats(r))
+    for r in ref_rows:
+        groups[tuple(_exact(v) for v in r)][1].append(_floats(r))
+    only_a, only_b = [], []
+    for key, (xs, ys) in groups.items():
+        ys = list(ys)
+        for x in xs:
+            hit = next((i for i, y in enumerate(ys) if _close(x, y, rel, abs_tol)), None)
+            if hit is None:
+                only_a.append((key, x))
+            else:
+                ys.pop(hit)
+        only_b.extend((key, y) for y in ys)
+    return only_a, only_b
