@@ -74,3 +74,23 @@ def diff(spark_rows, ref_rows, rel: float = 1e-9, abs_tol: float = 1e-6) -> tupl
                 ys.pop(hit)
         only_b.extend((key, y) for y in ys)
     return only_a, only_b
+
+
+def frame(spark, table: str, rows: list[dict]):
+    """A hand-made frame of a source table: columns not given are null."""
+    from pyspark.sql.types import StructType
+
+    from tillpoint.sources.schemas import SCHEMAS
+
+    schema = StructType.fromDDL(SCHEMAS[table])
+    names = [f.name for f in schema.fields]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
+
+
+def tables(spark, **rows_by_table):
+    """Tables holding hand-made frames; tables not given are empty."""
+    from tillpoint.sources.schemas import SCHEMAS
+    from tillpoint.sources.tables import Tables
+
+    frames = {name: frame(spark, name, rows_by_table.get(name, [])) for name in SCHEMAS}
+    return Tables(spark, None, frames)

@@ -21,7 +21,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": '""',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -41,7 +40,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     _as_text(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+# The reader hands a quoted empty field over as this marker (an unquoted empty
+# field stays null), and the marker is turned back into an empty string.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read an exported folder back with every column as text."""
     schema = StructType([StructField(c, StringType()) for c in columns])
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    raw = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("emptyValue", _EMPTY_MARK)
+        .schema(schema)
+        .csv(path)
+    )
+    return raw.select(
+        *[F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in columns]
+    )
