@@ -6,20 +6,23 @@ every line sharing the bill's join key. The allocated amounts of a bill add up
 to its net amount whenever all its lines have a value and the bill value is
 not zero.
 
-Plan shape: lines are first reduced to those of the selected bills with a
-semi-join, the bill values are a grouped sum over those lines (partial
-aggregation, skew-safe), and both joins run on the same key so the lines are
-shuffled once. A hot key is split by adaptive execution's skew-join handling;
-no window over a single key is needed.
+Plan shape: lines and the selected bills are joined once on the join key.
+After the join every bill row sits with all lines of its key, so the bill
+value is a sum over the bill's own rows; the join's hash partitioning on the
+key already satisfies that window, so no further shuffle happens and the
+bills are planned once (a second use of the bill selection would be planned
+and shuffled again).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpoint.sources.schemas import BILL_KEY
+
 
 def line_value(qty: str = "qty", price: str = "unit_price") -> Column:
     return F.col(qty) * F.col(price)
@@ -34,26 +37,24 @@ def allocated_share(value: Column, total: Column, net: Column) -> Column:
 def allocate(bills: DataFrame, lines: DataFrame, key: Sequence[str],
              bill_cols: Sequence[str] = ("shop_id", "net_amount")) -> DataFrame:
     """Lines of the selected ``bills`` with ``line_value``, ``bill_value`` and
-    ``allocated_net``.
+    ``allocated_net``, one row per (line, bill) pair.
 
     ``key`` joins lines to bills (``["sale_id"]`` joins across shops that share
     a sale id, as the dashboard does; ``["sale_id", "shop_id"]`` is the full
-    line key). A line meets every bill with its key. ``bill_cols`` are carried
-    from the bill; a bill column that is also a line column is prefixed
-    ``bill_``.
+    line key). ``bills`` must be current bills (unique on the bill key).
+    ``bill_cols`` are carried from the bill; a bill column that is also a
+    line column is prefixed ``bill_``.
     """
     key = list(key)
-    chosen = lines.join(bills.select(*key), key, "left_semi").withColumn("line_value", line_value())
-    totals = chosen.groupBy(*key).agg(F.sum("line_value").alias("bill_value"))
-    carried = []
-    for c in bill_cols:
-        if c in key:
-            continue
-        name = f"bill_{c}" if c in lines.columns else c
-        carried.append(F.col(c).alias(name))
-    bill_side = bills.select(*key, *carried)
-    net_col = "bill_net_amount" if "net_amount" in lines.columns else "net_amount"
-    out = chosen.join(totals, key).join(bill_side, key)
-    return out.withColumn(
-        "allocated_net", allocated_share(F.col("line_value"), F.col("bill_value"), F.col(net_col))
-    )
+    renamed = {c: (f"bill_{c}" if c in lines.columns and c not in key else c) for c in BILL_KEY}
+    carried = {c: (f"bill_{c}" if c in lines.columns and c not in key else c) for c in bill_cols}
+    names = dict(renamed)
+    names.update(carried)
+    bill_side = bills.select(*[F.col(c).alias(n) for c, n in names.items()])
+    joined = lines.join(bill_side, key).withColumn("line_value", line_value())
+    per_bill = Window.partitionBy(*[renamed[c] for c in BILL_KEY])
+    net_col = names.get("net_amount", "net_amount")
+    out = joined.withColumn("bill_value", F.sum("line_value").over(per_bill))
+    out = out.withColumn("allocated_net", allocated_share(F.col("line_value"), F.col("bill_value"), F.col(net_col)))
+    extra = [n for c, n in renamed.items() if c not in carried and c not in key]
+    return out.drop(*extra)

@@ -124,7 +124,9 @@ FORECAST = (
 def monthly_category_sales(t: Tables) -> DataFrame:
     """Allocated net sales per (shop, canonical category, month) over all
     current bills, lines matched to report groups on item id and code."""
-    bills = bills_current(t).select("sale_id", "shop_id", "net_amount", F.trunc("sale_date", "month").alias("month"))
+    bills = bills_current(t).select(
+        "sale_id", "shop_id", "invoice_no", "net_amount", F.trunc("sale_date", "month").alias("month")
+    )
     alloc = allocate(bills, lines_distinct(t), ["sale_id"], bill_cols=("shop_id", "net_amount", "month"))
     codes = t.barcodes.select("product_item_id", "product_code", "field_name")
     return (
@@ -139,22 +141,27 @@ def target_suggestion_forecast(spark, source, history_months: int = 6, uplift: f
     """Next month's net sales per branch and category, forecast from a linear
     trend over the last ``history_months`` months, and a suggested target.
 
-    Months without sales count as 0 (each series is expanded to its month
-    grid with ``sequence``, a fixed number of rows per series). The forecast
-    is the least-squares line evaluated one month ahead, floored at 0; the
-    suggestion adds ``uplift`` and rounds up to a thousand. Categories are
-    matched to targets by canonical name; the current target is the latest
-    (largest id) target of that shop and category.
+    The series are the (shop, canonical category) pairs with allocated sales
+    in the history window or with a category target. Months without sales
+    count as 0: each series carries its few monthly values as a map (at most
+    ``history_months`` entries) and expands to its month grid with
+    ``sequence``. The forecast is the least-squares line evaluated one month
+    ahead, floored at 0; the suggestion adds ``uplift`` and rounds up to a
+    thousand. The current target is the latest (largest id) target of that
+    shop and category. The forecast month defaults to the month after the
+    latest sale in the bills.
     """
     t = load_tables(spark, source)
-    monthly = monthly_category_sales(t)
     if forecast_month is None:
-        last = bills_current(t).select(F.max(F.trunc("sale_date", "month"))).scalar()
+        last = t.bills.select(F.max(F.trunc("sale_date", "month"))).scalar()
         target_month = F.add_months(last, 1)
     else:
         target_month = F.lit(_dt.date.fromisoformat(forecast_month + "-01"))
     first_month = F.add_months(target_month, -history_months)
-    recent = monthly.where((F.col("month") >= first_month) & (F.col("month") < target_month))
+    recent = monthly_category_sales(t).where((F.col("month") >= first_month) & (F.col("month") < target_month))
+    history = recent.groupBy("shop_id", "category").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "sales"))).alias("by_month")
+    )
     targets = (
         kind_rows(t, "category")
         .where(F.col("shop_id").isNotNull() & F.col("category_name").isNotNull())
@@ -162,30 +169,30 @@ def target_suggestion_forecast(spark, source, history_months: int = 6, uplift: f
         .groupBy("shop_id", "category")
         .agg(F.max_by("monthly_target", "target_id").alias("current_target"))
     )
-    series = recent.select("shop_id", "category").unionByName(targets.select("shop_id", "category")).distinct()
-    grid = series.select(
+    series = history.join(targets, ["shop_id", "category"], "full_outer")
+    months = F.sequence(first_month, F.add_months(target_month, -1), F.expr("INTERVAL 1 MONTH"))
+    grid = series.select("shop_id", "category", "current_target", "by_month", F.explode(months).alias("month"))
+    points = grid.select(
         "shop_id",
         "category",
-        F.explode(F.sequence(first_month, F.add_months(target_month, -1), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        "current_target",
+        F.coalesce(F.element_at("by_month", F.col("month")), F.lit(0.0)).alias("y"),
+        F.months_between("month", first_month).cast("double").alias("x"),
     )
-    filled = grid.join(recent, ["shop_id", "category", "month"], "left").withColumn(
-        "y", F.coalesce("sales", F.lit(0.0))
-    ).withColumn("x", F.months_between("month", first_month).cast("double"))
-    x_next = float(history_months)
-    fit = filled.groupBy("shop_id", "category").agg(
+    fit = points.groupBy("shop_id", "category", "current_target").agg(
         F.count(F.lit(1)).cast("int").alias("months_used"),
         F.avg("y").alias("avg_monthly_sales"),
         F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("trend_per_month"),
         F.avg("x").alias("mean_x"),
     )
     forecast = F.greatest(
-        F.lit(0.0), F.col("avg_monthly_sales") + F.col("trend_per_month") * (F.lit(x_next) - F.col("mean_x"))
+        F.lit(0.0),
+        F.col("avg_monthly_sales") + F.col("trend_per_month") * (F.lit(float(history_months)) - F.col("mean_x")),
     )
     suggested = (F.ceil(F.col("forecast_net_sales") * F.lit(1.0 + uplift) / 1000.0) * 1000).cast("decimal(18,2)")
     out = (
         fit.withColumn("forecast_net_sales", forecast)
         .withColumn("forecast_month", target_month)
-        .join(targets, ["shop_id", "category"], "left")
         .withColumn("suggested_target", suggested)
     )
     return conform(out, FORECAST)

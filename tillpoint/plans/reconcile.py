@@ -6,8 +6,9 @@ every app order of that external id; the summaries count the same pairs
 without materialising them: app orders are first counted per external id,
 so a bill meets at most one row and its pair count is a number.
 
-Bills whose reference is null cannot match and never enter the join, which
-keeps a large null group out of a single join partition.
+Bills whose reference is null cannot match; they are spread over the join's
+partitions by a stand-in key rather than gathered in the null key's one
+partition.
 """
 
 from __future__ import annotations
@@ -36,6 +37,18 @@ def with_reference(bills: DataFrame) -> DataFrame:
     return bills.withColumn("first_6_chars", first_chars("adjustment_comments", REF_LEN))
 
 
+def reference_join(refs: DataFrame, orders: DataFrame, order_key: str) -> DataFrame:
+    """Left join of bills (with ``first_6_chars``) to ``orders`` on the
+    reference. Bills without a reference take a stand-in key made from their
+    sale id, so they spread over partitions instead of meeting in the one
+    partition of the null key; the join condition still requires a
+    reference, so a stand-in never matches."""
+    stand_in = F.concat(F.lit("\u0000"), F.col("sale_id").cast("string"))
+    keyed = refs.withColumn("_ref_key", F.coalesce(F.col("first_6_chars"), stand_in))
+    cond = (keyed["_ref_key"] == orders[order_key]) & keyed["first_6_chars"].isNotNull()
+    return keyed.join(orders, cond, "left").drop("_ref_key")
+
+
 def orders_per_reference(t: Tables) -> DataFrame:
     """Number of app orders per external id (one row per id)."""
     return t.app_orders.groupBy("external_order_id").agg(F.count(F.lit(1)).alias("n_orders"))
@@ -44,11 +57,8 @@ def orders_per_reference(t: Tables) -> DataFrame:
 def with_order_count(bills: DataFrame, t: Tables) -> DataFrame:
     """Bills with ``n_orders``: app orders whose external id equals the
     bill's reference (0 when none or when the reference is null)."""
-    refs = with_reference(bills)
-    counts = orders_per_reference(t).withColumnRenamed("external_order_id", "first_6_chars")
-    has_ref = refs.where(F.col("first_6_chars").isNotNull()).join(counts, "first_6_chars", "left")
-    no_ref = refs.where(F.col("first_6_chars").isNull()).withColumn("n_orders", F.lit(None).cast("bigint"))
-    out = has_ref.unionByName(no_ref)
+    counts = orders_per_reference(t).withColumnRenamed("external_order_id", "_order_ref")
+    out = reference_join(with_reference(bills), counts, "_order_ref").drop("_order_ref")
     return out.withColumn("n_orders", F.coalesce("n_orders", F.lit(0).cast("bigint")))
 
 
@@ -73,18 +83,8 @@ RECON_MASTER = (
 
 def recon_master_frame(t: Tables, p: ReportParams) -> DataFrame:
     refs = with_reference(_window_bills(t, p))
-    orders = t.app_orders.select(
-        F.col("id").alias("app_order_id"),
-        F.col("external_order_id"),
-        F.col("external_order_id").alias("first_6_chars"),
-    )
-    paired = refs.where(F.col("first_6_chars").isNotNull()).join(orders, "first_6_chars", "left")
-    unpaired = (
-        refs.where(F.col("first_6_chars").isNull())
-        .withColumn("app_order_id", F.lit(None).cast("bigint"))
-        .withColumn("external_order_id", F.lit(None).cast("string"))
-    )
-    rows = paired.unionByName(unpaired).withColumn(
+    orders = t.app_orders.select(F.col("id").alias("app_order_id"), F.col("external_order_id"))
+    rows = reference_join(refs, orders, "external_order_id").withColumn(
         "match_status", F.when(F.col("app_order_id").isNotNull(), F.lit("Match")).otherwise(F.lit("Unmatch"))
     )
     outlets = t.outlets.select("shop_id", "shop_name", "shop_code", F.col("address").alias("shop_address"))

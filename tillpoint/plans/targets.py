@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.names import canonical_category, normalise_key
@@ -212,16 +212,27 @@ def roster_qr_commission(spark, source, shop_id: int = 2, rate: Decimal = COMMIS
         F.col("employee_name").alias("s_name"),
         F.col("total_sale"),
     )
-    by_id = sales.join(roster.select(F.col("employee_id").alias("s_id")), "s_id", "left_semi")
-    by_name = sales.join(roster.select(F.col("employee_name").alias("s_name")), "s_name", "left_semi")
-    qualifying = by_id.unionByName(by_name).dropDuplicates(["sale_shop_id", "s_id", "s_name"])
-    paired = roster.join(
+    # Qualifying sales: id or name on the roster (roster sets are small).
+    ids = roster.select(F.col("employee_id").alias("q_id")).where(F.col("q_id").isNotNull()).distinct()
+    names = roster.select(F.col("employee_name").alias("q_name")).where(F.col("q_name").isNotNull()).distinct()
+    qualifying = (
+        sales.join(ids, sales["s_id"] == ids["q_id"], "left")
+        .join(names, sales["s_name"] == names["q_name"], "left")
+        .where(F.col("q_id").isNotNull() | F.col("q_name").isNotNull())
+        .drop("q_id", "q_name")
+    )
+    # A full outer join keeps qualifying rows without a roster partner, so
+    # "is any row qualifying" is a flag over this one small joined frame
+    # (bounded by the roster and its qualifying sales).
+    both = roster.join(
         qualifying,
         (roster["employee_id"] == qualifying["s_id"]) & (roster["employee_name"] == qualifying["s_name"]),
-        "left",
+        "full_outer",
     )
+    any_qualifying = F.max(F.col("s_id").isNotNull().cast("int")).over(Window.partitionBy())
     out = (
-        paired.where(qualifying.exists())
+        both.withColumn("_any", any_qualifying)
+        .where((F.col("_any") == 1) & F.col("target_id").isNotNull())
         .withColumn("current_sale", F.coalesce("total_sale", _zero(28)))
         .withColumn("commission", F.col("current_sale") * F.lit(rate))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.names import first_chars
 from tillpoint.operators.shape import conform
 from tillpoint.plans.ingest import merge_bill_versions
+from tillpoint.plans.reconcile import reference_join
 from tillpoint.sources.schemas import APP_ORDERS, BILLS
 from tillpoint.sources.snapshots import SnapshotTable
 from tillpoint.sources.tables import Tables
@@ -21,8 +22,8 @@ def match_bills(bills: DataFrame, orders: DataFrame) -> DataFrame:
     """Per bill: app orders whose external id equals the first six characters
     of its adjustment comment (exact), counted; matched when at least one."""
     counts = orders.groupBy("external_order_id").agg(F.count(F.lit(1)).alias("n"))
-    refs = bills.select(*KEY, first_chars("adjustment_comments", 6).alias("ref"))
-    joined = refs.join(counts, refs["ref"] == counts["external_order_id"], "left")
+    refs = bills.select(*KEY, first_chars("adjustment_comments", 6).alias("first_6_chars"))
+    joined = reference_join(refs, counts, "external_order_id")
     out = joined.select(*KEY, F.coalesce("n", F.lit(0).cast("bigint")).alias("app_order_count"))
     return conform(out.withColumn("matched", F.col("app_order_count") > 0), MATCH)
 
