@@ -67,3 +67,17 @@ def test_curated_bills_push_the_window_into_the_scan(spark, data_root):
 def test_aggregations_are_partial_before_the_exchange(spark, data_root):
     text = plan(sales.sales_by_customer(spark, f"{data_root}/sf0.001"))
     assert "partial_sum" in text and "partial_count" in text
+
+
+def test_reports_on_the_curated_bill_table_prune_months_and_agree(spark, data_root):
+    from tillpoint.plans.ingest import curated_tables, ingest_bills
+
+    folder = f"{data_root}/sf0.001"
+    ingest_bills(spark, folder)
+    curated = curated_tables(spark, folder)
+    text = plan(sales.branch_summary(spark, curated))
+    assert "PartitionFilters: [isnotnull(sale_month" in text and "Window" not in text
+    for report in (sales.branch_summary, sales.order_taker_sales, products.product_allocation_by_shop,
+                   reconcile.recon_counts, reconcile.branch_scorecard):
+        raw = sorted(map(tuple, report(spark, folder).collect()))
+        assert sorted(map(tuple, report(spark, curated).collect())) == raw

@@ -23,10 +23,24 @@ def bills_current(t: Tables) -> DataFrame:
     return current_bills(t.bills)
 
 
+def window_bills(t: Tables, p: ReportParams) -> DataFrame:
+    """Current bills with ``start <= sale_date <= end``.
+
+    On a curated bill table partitioned by ``sale_month`` the matching month
+    range is added as a partition filter, so only those months are listed
+    and read."""
+    df = in_window(bills_current(t), "sale_date", p)
+    if "sale_month" in df.columns:
+        lo = F.trunc(F.lit(p.start), "month")
+        hi = F.trunc(F.lit(p.end), "month")
+        df = df.where(F.col("sale_month").between(lo, hi))
+    return df
+
+
 def report_bills(t: Tables, p: ReportParams, shops: bool = True, mode: bool = True) -> DataFrame:
     """Current bills in the report window, optionally limited to the selected
     branches and with the Filtered-mode exclusions."""
-    df = in_window(bills_current(t), "sale_date", p)
+    df = window_bills(t, p)
     if shops:
         df = in_shops(df, p.shop_ids)
     if mode:
@@ -41,13 +55,22 @@ def lines_distinct(t: Tables) -> DataFrame:
 
 def with_staff(bills: DataFrame, t: Tables) -> DataFrame:
     """Attach the staff row of each bill's employee (left join, no fan-out:
-    staff ids are unique). Adds ``staff_id``, ``staff_name``, ``staff_type``."""
+    staff ids are unique). Adds ``staff_id``, ``staff_name``, ``staff_type``.
+
+    Bills without an employee (online orders can be a large share) take a
+    stand-in join key spread by the bill's hash, with the match still
+    requiring an employee id, so when staff is too large to broadcast they do
+    not all land in the single partition of the null key.
+    """
     staff = t.staff.select(
         F.col("shop_employee_id").alias("staff_id"),
         F.col("field_name").alias("staff_name"),
         F.col("employee_type_id").alias("staff_type"),
     )
-    return bills.join(staff, bills["employee_id"] == staff["staff_id"], "left")
+    spread = F.xxhash64(*[F.col(c) for c in bills.columns[:3]])
+    keyed = bills.withColumn("_emp_key", F.coalesce(F.col("employee_id"), spread))
+    cond = (keyed["_emp_key"] == staff["staff_id"]) & keyed["employee_id"].isNotNull()
+    return keyed.join(staff, cond, "left").drop("_emp_key")
 
 
 def order_taker_columns(df: DataFrame) -> DataFrame:

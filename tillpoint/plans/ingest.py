@@ -119,6 +119,17 @@ def ingest_stock_moves(spark, source) -> DataFrame:
     return conform(_write(spark, t, "stock_moves", conform(moves, MOVE_TABLE), ["str_month"]), MOVE_TABLE)
 
 
+def curated_tables(spark, source) -> Tables:
+    """The source tables with ``bills`` replaced by the latest curated bill
+    table written by :func:`ingest_bills` for the same source. Reports on it
+    skip the current-version selection, read only the columns they use and
+    prune ``sale_month`` partitions by their window."""
+    t = load_tables(spark, source)
+    bills = snapshot_for(spark, t, "bills").read()
+    curated = Tables(spark, t.folder, frames={"bills": bills}, fmt=t.fmt, bills_are_current=True)
+    return curated
+
+
 CUTOFF = "2026-01-01 00:00:00"
 
 
@@ -158,4 +169,5 @@ __all__ = [
     "curate_lines",
     "flag_app_orders",
     "merge_bill_versions",
+    "curated_tables",
 ]

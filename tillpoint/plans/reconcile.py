@@ -25,7 +25,7 @@ from tillpoint.operators.filters import in_window, mentions_any, ts_literal
 from tillpoint.operators.ordering import number_rows
 from tillpoint.operators.shape import conform
 from tillpoint.params import QR_MARKER, ReportParams, params_from
-from tillpoint.plans.common import bills_current, with_staff
+from tillpoint.plans.common import bills_current, window_bills, with_staff
 from tillpoint.sources.tables import Tables, load_tables
 
 REF_LEN = 6
@@ -70,7 +70,7 @@ def _window_params(params, kw, default) -> ReportParams:
 
 
 def _window_bills(t: Tables, p: ReportParams) -> DataFrame:
-    return in_window(bills_current(t), "sale_date", p)
+    return window_bills(t, p)
 
 
 RECON_MASTER = (
@@ -253,7 +253,10 @@ def month_bounds(month: str) -> tuple[_dt.datetime, _dt.datetime]:
 
 def month_bills(t: Tables, month: str) -> DataFrame:
     lo, hi = month_bounds(month)
-    return bills_current(t).where((F.col("sale_date") >= ts_literal(lo)) & (F.col("sale_date") < ts_literal(hi)))
+    df = bills_current(t).where((F.col("sale_date") >= ts_literal(lo)) & (F.col("sale_date") < ts_literal(hi)))
+    if "sale_month" in df.columns:
+        df = df.where(F.col("sale_month") == F.lit(lo.date()))
+    return df
 
 
 def matched_flag(bills: DataFrame, t: Tables) -> DataFrame:
