@@ -9,6 +9,7 @@ an interrupted write never becomes visible, so no row is lost or doubled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,23 +58,51 @@ def ingest_bills(spark, source) -> DataFrame:
 LINE_TABLE = BILL_LINES + ", line_value DECIMAL(37,4)"
 
 
-def curate_lines(lines: DataFrame, bills: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines with a bill and line_value, orphan lines) with repeats removed."""
+def flag_lines(lines: DataFrame, bills: DataFrame) -> DataFrame:
+    """Lines with repeats removed, ``line_value`` added and ``has_bill``: the
+    line's (sale_id, shop_id) belongs to some bill. One join for both the
+    kept lines and the orphans."""
     distinct = distinct_by(lines, ["sale_line_item_id"])
-    keys = bills.select("sale_id", "shop_id").where(F.col("sale_id").isNotNull() & F.col("shop_id").isNotNull())
-    keys = keys.distinct()
-    kept = distinct.join(keys, ["sale_id", "shop_id"], "left_semi").withColumn("line_value", F.col("qty") * F.col("unit_price"))
-    orphans = distinct.join(keys, ["sale_id", "shop_id"], "left_anti").withColumn("reason", F.lit("no bill"))
+    keys = (
+        bills.select("sale_id", "shop_id")
+        .where(F.col("sale_id").isNotNull() & F.col("shop_id").isNotNull())
+        .distinct()
+        .withColumn("has_bill", F.lit(True))
+    )
+    flagged = distinct.join(keys, ["sale_id", "shop_id"], "left")
+    return flagged.withColumn("has_bill", F.coalesce("has_bill", F.lit(False))).withColumn(
+        "line_value", F.col("qty") * F.col("unit_price")
+    )
+
+
+def curate_lines(lines: DataFrame, bills: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines with a bill and line_value, orphan lines with a reason)."""
+    flagged = flag_lines(lines, bills)
+    kept = flagged.where(F.col("has_bill")).drop("has_bill")
+    orphans = flagged.where(~F.col("has_bill")).drop("has_bill", "line_value").withColumn("reason", F.lit("no bill"))
     return kept, orphans
 
 
 def ingest_bill_lines(spark, source) -> DataFrame:
     """Curated line table: repeats removed, orphan lines quarantined, line
-    value added, partitioned by shop."""
+    value added, partitioned by shop.
+
+    The flagged lines are persisted (memory and disk) for the two writes, so
+    the largest table is read, de-duplicated and joined once; a lost block is
+    rebuilt from its lineage.
+    """
     t = load_tables(spark, source)
-    kept, orphans = curate_lines(t.bill_lines, t.bills)
-    _write(spark, t, "bill_lines_quarantine", orphans)
-    return conform(_write(spark, t, "bill_lines", conform(kept, LINE_TABLE), ["shop_id"]), LINE_TABLE)
+    flagged = flag_lines(t.bill_lines, t.bills).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = flagged.where(F.col("has_bill")).drop("has_bill")
+        orphans = flagged.where(~F.col("has_bill")).drop("has_bill", "line_value").withColumn(
+            "reason", F.lit("no bill")
+        )
+        _write(spark, t, "bill_lines_quarantine", orphans)
+        written = _write(spark, t, "bill_lines", conform(kept, LINE_TABLE), ["shop_id"])
+    finally:
+        flagged.unpersist()
+    return conform(written, LINE_TABLE)
 
 
 APP_ORDER_TABLE = (
