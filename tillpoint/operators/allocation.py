@@ -40,7 +40,7 @@ def allocate(bills: DataFrame, lines: DataFrame, key: Sequence[str],
     ``allocated_net``, one row per (line, bill) pair.
 
     ``key`` joins lines to bills (``["sale_id"]`` joins across shops that share
-    a sale id, as the dashboard does; ``["sale_id", "shop_id"]`` is the full
+    a sale id, as the shop reports do; ``["sale_id", "shop_id"]`` is the full
     line key). ``bills`` must be current bills (unique on the bill key).
     ``bill_cols`` are carried from the bill; a bill column that is also a
     line column is prefixed ``bill_``.

@@ -39,7 +39,7 @@ BLOCKED_COMMENTS = (
     "100% discount owner",
 )
 
-# Branches shown by default in the dashboard reports.
+# Branches shown by default in the sales reports.
 DEFAULT_SHOPS = (2, 3, 4, 6, 8, 10, 14)
 
 # external_ref_type value that marks a sale placed through the QR ordering app.
@@ -71,8 +71,8 @@ class ReportParams:
     """Window, branch selection and exclusion lists of a sales report.
 
     The window is inclusive on both ends with the dates read as midnight, so
-    sales later on the end day fall outside it (the source system compares a
-    datetime with a date this way).
+    sales later on the end day fall outside it (a datetime compared with a
+    date reads the date as midnight).
     """
 
     start: _dt.date = _dt.date(2026, 1, 1)

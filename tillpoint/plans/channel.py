@@ -65,7 +65,7 @@ def employee_channel_split(spark, source, params: ReportParams | None = None, ma
                            **kw) -> DataFrame:
     """Per employee: bills and net sales split into QR-app and normal sales.
 
-    No exclusion list applies in either mode (the dashboard's split ignores it).
+    No exclusion list applies in either mode: the split covers every bill.
     """
     p = params_from(params, **kw)
     return channel_split_frame(load_tables(spark, source), p, marker)

@@ -1,4 +1,4 @@
-"""Operational insight jobs: late sync, approximate dashboard measures, the
+"""Operational insight jobs: late sync, approximate measures, the
 monthly commission payout and target suggestions from a sales forecast."""
 
 from __future__ import annotations

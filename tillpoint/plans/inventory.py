@@ -22,8 +22,9 @@ STOCK_ROW = (
 
 
 def _stock_with_names(t: Tables) -> DataFrame:
-    # The source joins the inventory item id against the product id directly;
-    # kept as is, so stock rows whose item id is no product id drop out.
+    # The stock report joins the inventory item id against the product id
+    # directly (two id spaces that overlap in value); stock rows whose item
+    # id is no product id drop out.
     names = t.product_defs.select(F.col("product_id").alias("product_item_id"), "item_name")
     return t.shop_stock.join(names, "product_item_id")
 

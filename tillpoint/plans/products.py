@@ -149,7 +149,7 @@ def customer_product_sales(spark, source, params: ReportParams | None = None,
     """Quantity, revenue and sale amounts per customer and fresh-meat product.
 
     ``total_sale_amount`` sums the distinct net amounts of the bills, so two
-    bills of equal amount count once (the dashboard's definition).
+    bills of equal amount count once; this is the report's definition of sale amount).
     """
     p = params_from(params, **kw)
     return customer_product_frame(load_tables(spark, source), p, products)
