@@ -95,3 +95,15 @@ def test_split_sheet_writes_one_partition_per_destination(spark, data_root):
     assert kinds <= {"category_targets", "employee_targets", "customer_product_targets", "qr_roster", "quarantine"}
     rejected = out.where("NOT accepted").count()
     assert written.where("destination = 'quarantine'").count() == rejected
+
+
+def test_app_order_ingest_flags_first_arrivals_and_payloads(spark):
+    from tillpoint.plans.ingest import flag_app_orders
+
+    # made-up orders: one id arrives twice, one payload is cut short
+    orders = [dict(id=1, external_order_id="AB12CD", payload='{"items": [1]}', created_at=T, is_processed=1),
+              dict(id=2, external_order_id="AB12CD", payload='{"items": [1]}', created_at=T, is_processed=0),
+              dict(id=3, external_order_id="AB12CD", payload="{}", created_at=T - dt.timedelta(hours=1), is_processed=1),
+              dict(id=4, external_order_id="ab12cd", payload='{"items": [', created_at=T, is_processed=0)]
+    got = {r.id: (r.first_of_ref, r.payload_ok) for r in flag_app_orders(tables(spark, app_orders=orders).app_orders).collect()}
+    assert got == {1: (False, True), 2: (False, True), 3: (True, True), 4: (True, False)}

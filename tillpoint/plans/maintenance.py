@@ -205,7 +205,7 @@ def add_category_with_targets(spark, source, name: str = NEW_CATEGORY[0], amount
     t = load_tables(spark, source)
     categories = kind_rows(t, "category")
     taken = categories.where(F.col("category_name") == F.lit(name))
-    new_id = categories.select(F.coalesce(F.max("category_id"), F.lit(0)) + 1).scalar()
+    new_id = t.target_sheet.select(F.coalesce(F.max("category_id"), F.lit(0)) + 1).scalar()
     added = t.branch_setup.where(F.col("is_active")).select("shop_id").where(~taken.exists())
     added = with_new_ids(added, _next_id_after(t), [F.col("shop_id").asc()], "target_id").select(
         "target_id",
