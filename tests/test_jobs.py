@@ -107,3 +107,18 @@ def test_app_order_ingest_flags_first_arrivals_and_payloads(spark):
               dict(id=4, external_order_id="ab12cd", payload='{"items": [', created_at=T, is_processed=0)]
     got = {r.id: (r.first_of_ref, r.payload_ok) for r in flag_app_orders(tables(spark, app_orders=orders).app_orders).collect()}
     assert got == {1: (False, True), 2: (False, True), 3: (True, True), 4: (True, False)}
+
+
+def test_command_line_writes_a_report(spark, data_root, scratch):
+    from tillpoint.__main__ import available_reports, main
+
+    assert {"branch_summary", "recon_counts", "stream_bills_current"} <= set(available_reports())
+    out = f"{scratch}/summary"
+    main(["branch_summary", f"{data_root}/sf0.001", out, "--set", "shop_ids=2,3", "--set", "mode=Unfiltered"])
+    assert sorted(r.shop_id for r in spark.read.parquet(out).collect()) == [2, 3]
+
+
+def test_tables_register_as_sql_views(spark, data_root):
+    views = Tables(spark, f"{data_root}/sf0.001").register_views(["outlets"], prefix="t_")
+    assert views == ["t_outlets"]
+    assert spark.sql("SELECT count(*) AS n FROM t_outlets").collect()[0].n == 40

@@ -55,6 +55,18 @@ class Tables:
             raise AttributeError(name)
         return self.table(name)
 
+    def register_views(self, names=None, prefix: str = "") -> list[str]:
+        """Register the tables as temporary views (``{prefix}{name}``) so they
+        can be queried with ``spark.sql``; returns the view names."""
+        from tillpoint.sources.schemas import SCHEMAS
+
+        registered = []
+        for name in names or SCHEMAS:
+            view = f"{prefix}{name}"
+            self.table(name).createOrReplaceTempView(view)
+            registered.append(view)
+        return registered
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
