@@ -122,3 +122,14 @@ def test_tables_register_as_sql_views(spark, data_root):
     views = Tables(spark, f"{data_root}/sf0.001").register_views(["outlets"], prefix="t_")
     assert views == ["t_outlets"]
     assert spark.sql("SELECT count(*) AS n FROM t_outlets").collect()[0].n == 40
+
+
+def test_table_profile_writes_its_samples(spark, data_root):
+    from tillpoint.plans.maintenance import snapshot_for
+
+    folder = f"{data_root}/sf0.001"
+    profile = quality.table_profile(spark, folder)
+    assert profile.where("table_name = 'bills' AND column_name = 'sale_date'").collect()[0].data_type == "timestamp_ntz"
+    samples = snapshot_for(spark, Tables(spark, folder), "table_samples").read()
+    per_table = {r.table_name: r["count"] for r in samples.groupBy("table_name").count().collect()}
+    assert len(per_table) == 12 and all(n == 5 for n in per_table.values())

@@ -94,10 +94,18 @@ def null_violations(spark, source) -> DataFrame:
 PROFILED = tuple(SCHEMAS)
 
 
-def table_profile(spark, source, tables: Sequence[str] = PROFILED) -> DataFrame:
+def table_profile(spark, source, tables: Sequence[str] = PROFILED, samples: bool = True) -> DataFrame:
     """Every column of every table: position, type, null count, and the
-    table's row count (one aggregation per table)."""
+    table's row count (one aggregation per table).
+
+    With ``samples`` the job also writes the first five rows of each table
+    (ordered by its first column, see :func:`table_samples`) as a snapshot
+    beside the profile, for a look at the contents."""
     t = load_tables(spark, source)
+    if samples:
+        from tillpoint.plans.maintenance import snapshot_for
+
+        snapshot_for(spark, t, "table_samples").commit(table_samples(spark, t, tables))
     out = _union([profile(t.table(name), name) for name in tables])
     return conform(
         out, "table_name STRING, ordinal INT, column_name STRING, data_type STRING, null_count BIGINT, row_count BIGINT"
