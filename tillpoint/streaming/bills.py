@@ -10,21 +10,15 @@ from tillpoint.plans.ingest import merge_bill_versions
 from tillpoint.sources.schemas import BILLS
 from tillpoint.sources.snapshots import SnapshotTable
 from tillpoint.sources.tables import Tables
-from tillpoint.streaming.common import job_root, read_or_empty, run_available, stream_table
+from tillpoint.streaming.common import StreamJob, job_root, read_or_empty, stream_table
 
 
 def _folder(source) -> str:
     return source.folder if isinstance(source, Tables) else str(source)
 
 
-def stream_bills_current(spark, source, files_per_batch: int | None = 1, root: str | None = None) -> DataFrame:
-    """Keep the current bill table from the stream of synced bill rows.
-
-    Each micro-batch is merged into the table (latest ``synced_at`` wins,
-    ties to the larger net amount, exact repeats once) and committed as a
-    new snapshot version. Late rows are merged like any other. Returns the
-    table after all available input is processed.
-    """
+def bills_current_job(spark, source, files_per_batch: int | None = 1, root: str | None = None) -> StreamJob:
+    """The current-bill streaming job (see :func:`stream_bills_current`)."""
     folder = _folder(source)
     root = root or job_root(spark, folder, "bills_current")
     table = SnapshotTable(spark, f"{root}/table")
@@ -33,8 +27,24 @@ def stream_bills_current(spark, source, files_per_batch: int | None = 1, root: s
         current = read_or_empty(table, spark, BILLS)
         table.commit(conform(merge_bill_versions(current, conform(batch, BILLS)), BILLS))
 
-    run_available(stream_table(spark, folder, "bills", files_per_batch), f"{root}/checkpoint", upsert_batch)
-    return conform(read_or_empty(table, spark, BILLS), BILLS)
+    return StreamJob(
+        stream_table(spark, folder, "bills", files_per_batch),
+        f"{root}/checkpoint",
+        upsert_batch,
+        lambda: conform(read_or_empty(table, spark, BILLS), BILLS),
+    )
+
+
+def stream_bills_current(spark, source, files_per_batch: int | None = 1, root: str | None = None) -> DataFrame:
+    """Keep the current bill table from the stream of synced bill rows.
+
+    Each micro-batch is merged into the table (latest ``synced_at`` wins,
+    ties to the larger net amount, exact repeats once) and committed as a
+    new snapshot version. Late rows are merged like any other. Returns the
+    table after all available input is processed; ``bills_current_job(...)
+    .start(interval)`` keeps the job running instead.
+    """
+    return bills_current_job(spark, source, files_per_batch, root).run_available()
 
 
 HOURLY = "shop_id BIGINT, hour_start TIMESTAMP_NTZ, bill_count BIGINT, net_total DECIMAL(28,2)"
@@ -62,17 +72,9 @@ def hourly_totals(bills: DataFrame) -> DataFrame:
     return conform(out, HOURLY)
 
 
-def stream_hourly_shop_sales(spark, source, files_per_batch: int | None = 1, lateness: str = LATENESS,
-                             root: str | None = None) -> DataFrame:
-    """Hourly net sales and bill counts per shop by sale time, accepting rows
-    synced up to ``lateness`` after their hour ends.
-
-    Per micro-batch: late rows go to a side table (one partition per batch,
-    overwritten on replay); on-time rows are merged into the on-time bill
-    state; the hours the batch touched are recomputed from that state and
-    replaced in the hourly table. Lateness is judged per row from its own
-    ``synced_at``, so the result does not depend on batch boundaries.
-    """
+def hourly_shop_sales_job(spark, source, files_per_batch: int | None = 1, lateness: str = LATENESS,
+                          root: str | None = None) -> StreamJob:
+    """The hourly shop sales streaming job (see :func:`stream_hourly_shop_sales`)."""
     folder = _folder(source)
     root = root or job_root(spark, folder, "hourly_shop_sales")
     state = SnapshotTable(spark, f"{root}/on_time_bills")
@@ -101,5 +103,23 @@ def stream_hourly_shop_sales(spark, source, files_per_batch: int | None = 1, lat
         kept = read_or_empty(hourly, spark, HOURLY).join(touched, ["shop_id", "hour_start"], "left_anti")
         hourly.commit(kept.unionByName(recomputed))
 
-    run_available(stream_table(spark, folder, "bills", files_per_batch), f"{root}/checkpoint", update)
-    return conform(read_or_empty(hourly, spark, HOURLY), HOURLY)
+    return StreamJob(
+        stream_table(spark, folder, "bills", files_per_batch),
+        f"{root}/checkpoint",
+        update,
+        lambda: conform(read_or_empty(hourly, spark, HOURLY), HOURLY),
+    )
+
+
+def stream_hourly_shop_sales(spark, source, files_per_batch: int | None = 1, lateness: str = LATENESS,
+                             root: str | None = None) -> DataFrame:
+    """Hourly net sales and bill counts per shop by sale time, accepting rows
+    synced up to ``lateness`` after their hour ends.
+
+    Per micro-batch: late rows go to a side table (one partition per batch,
+    overwritten on replay); on-time rows are merged into the on-time bill
+    state; the hours the batch touched are recomputed from that state and
+    replaced in the hourly table. Lateness is judged per row from its own
+    ``synced_at``, so the result does not depend on batch boundaries.
+    """
+    return hourly_shop_sales_job(spark, source, files_per_batch, lateness, root).run_available()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillpoint.session import work_root
 from tillpoint.sources.schemas import SCHEMAS
@@ -37,6 +39,29 @@ def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFr
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+@dataclass
+class StreamJob:
+    """A streaming job: its input stream, checkpoint, batch update and the
+    reader of its result table."""
+
+    stream: DataFrame
+    checkpoint: str
+    on_batch: Callable[[DataFrame, int], None]
+    result: Callable[[], DataFrame]
+
+    def run_available(self) -> DataFrame:
+        """Process what has landed, stop, and return the result table."""
+        run_available(self.stream, self.checkpoint, self.on_batch)
+        return self.result()
+
+    def start(self, interval: str = "1 minute", name: str | None = None) -> StreamingQuery:
+        """Keep running, one micro-batch per ``interval``; returns the query."""
+        writer = self.stream.writeStream.foreachBatch(self.on_batch).option("checkpointLocation", self.checkpoint)
+        if name:
+            writer = writer.queryName(name)
+        return writer.trigger(processingTime=interval).start()
+
+
 def read_or_empty(snap: SnapshotTable, spark: SparkSession, ddl: str) -> DataFrame:
     if snap.latest() is None:
         return spark.createDataFrame([], ddl)

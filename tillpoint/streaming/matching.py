@@ -12,7 +12,7 @@ from tillpoint.plans.reconcile import reference_join
 from tillpoint.sources.schemas import APP_ORDERS, BILLS
 from tillpoint.sources.snapshots import SnapshotTable
 from tillpoint.sources.tables import Tables
-from tillpoint.streaming.common import job_root, read_or_empty, run_available, stream_table
+from tillpoint.streaming.common import StreamJob, job_root, read_or_empty, stream_table
 
 MATCH = "sale_id BIGINT, shop_id BIGINT, invoice_no BIGINT, matched BOOLEAN, app_order_count BIGINT"
 KEY = ["sale_id", "shop_id", "invoice_no"]
@@ -28,6 +28,11 @@ def match_bills(bills: DataFrame, orders: DataFrame) -> DataFrame:
     return conform(out.withColumn("matched", F.col("app_order_count") > 0), MATCH)
 
 
+def app_order_matching_job(spark, source, files_per_batch: int | None = 1, root: str | None = None) -> StreamJob:
+    """The streaming reconciliation job (see :func:`stream_app_order_matching`)."""
+    return _matching(spark, source, files_per_batch, root)
+
+
 def stream_app_order_matching(spark, source, files_per_batch: int | None = 1, root: str | None = None) -> DataFrame:
     """Mark each current bill as matched or not to a QR app order while both
     tables arrive as streams.
@@ -40,6 +45,10 @@ def stream_app_order_matching(spark, source, files_per_batch: int | None = 1, ro
     in the result table. A bill arriving before its order is corrected when
     the order lands, so the result does not depend on arrival order.
     """
+    return _matching(spark, source, files_per_batch, root).run_available()
+
+
+def _matching(spark, source, files_per_batch, root) -> StreamJob:
     folder = source.folder if isinstance(source, Tables) else str(source)
     root = root or job_root(spark, folder, "app_order_matching")
     bills_state = SnapshotTable(spark, f"{root}/bills")
@@ -81,5 +90,4 @@ def stream_app_order_matching(spark, source, files_per_batch: int | None = 1, ro
         kept = read_or_empty(result, spark, MATCH).join(affected, KEY, "left_anti")
         result.commit(kept.unionByName(fresh))
 
-    run_available(tagged, f"{root}/checkpoint", update)
-    return conform(read_or_empty(result, spark, MATCH), MATCH)
+    return StreamJob(tagged, f"{root}/checkpoint", update, lambda: conform(read_or_empty(result, spark, MATCH), MATCH))
