@@ -202,3 +202,12 @@ def test_zero_target_with_and_without_sales(spark):
     got = collect(targets.branch_target_progress(spark, t, mode="Unfiltered"), "shop_id")
     assert got[2]["achieved_pct"] == 0.0 and got[2]["remaining_target"] == D("-100.00")
     assert got[3]["monthly_target"] == D("0.00") and got[3]["achieved_pct"] == 0.0
+
+
+def test_channel_shares_round_exact_ties_not_binary_approximations(spark):
+    # 49 of 80 is exactly 61.25 %; as a double it is 61.25000000000001
+    rows = [bill(i, cust_name="Takeaway") for i in range(1, 50)]
+    rows += [bill(i, cust_name="Dine In") for i in range(50, 81)]
+    got = collect(sales.order_type_mix(spark, tables(spark, outlets=OUTLETS, bills=rows)), "order_type")
+    assert got["Takeaway"]["orders_pct"] == 61.2
+    assert got["Dine In"]["orders_pct"] == 38.8  # 38.75

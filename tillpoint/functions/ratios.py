@@ -24,9 +24,12 @@ def pct_of(part, whole, otherwise=0.0) -> Column:
 def share_pct(c, digits: int = 1) -> Column:
     """Each row's share of the column total × 100, rounded half to even.
 
-    The total is a window over the whole frame, so use it only on small
-    aggregated results (one row per group).
+    Computed in decimal arithmetic so that an exact tie (49 of 400 is 12.25)
+    rounds to the even digit instead of depending on binary rounding of a
+    double; returned as a double. Values are taken as DECIMAL(38,2); a zero
+    total gives null. The total is a window over the whole frame, so use it
+    only on small aggregated results (one row per group).
     """
-    v = _col(c).cast("double")
-    total = F.sum(v).over(Window.partitionBy())
-    return F.bround(F.try_divide(v, total) * F.lit(100.0), digits)
+    exact = _col(c).cast("decimal(38,2)")
+    total = F.sum(exact).over(Window.partitionBy())
+    return F.bround(F.try_divide(exact * F.lit(100), total), digits).cast("double")
