@@ -29,7 +29,11 @@ def work_root(spark: SparkSession) -> str:
     as the checkpoint folder); on a cluster an unset value is an error, since a
     machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if configured and not current:
+        spark.sparkContext.setCheckpointDir(configured)
+    root = configured or current
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
