@@ -170,3 +170,22 @@ def test_forecast_follows_a_linear_trend(spark):
     assert row.forecast_net_sales == pytest.approx(intercept + slope * 6)
     assert row.current_target == D("9000.00")
     assert row.suggested_target == D("12000.00")  # 11000 plus 5%, rounded up to a thousand
+
+
+def test_labels_and_formatted_numbers(spark):
+    from tillpoint.functions.labels import (
+        format_amount, format_percent, id_from_label, id_label, name_or_id, parse_amount,
+    )
+
+    df = spark.createDataFrame([("Ana Test", 17, D("1234567.5"), 12.25)], "name STRING, id BIGINT, amount DECIMAL(18,2), pct DOUBLE")
+    row = df.select(
+        format_amount("amount", "PKR").alias("money"),
+        format_percent("pct").alias("pct"),
+        id_label("name", "id").alias("label"),
+        id_from_label(id_label("name", "id")).alias("back"),
+        parse_amount(format_amount("amount", "PKR", 2)).alias("parsed"),
+        name_or_id(F.lit(None).cast("string"), "id").alias("fallback"),
+    ).collect()[0]
+    assert row.money == "PKR 1,234,568" and row.pct == "12.2%"
+    assert row.label == "Ana Test (ID: 17)" and row.back == 17
+    assert row.parsed == D("1234567.50") and row.fallback == "ID: 17"
