@@ -44,8 +44,10 @@ def current_bills(bills: DataFrame) -> DataFrame:
 def distinct_by(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop repeats of rows that are copies of each other when equal on ``key``.
 
-    Used for tables whose rows sharing a line id are exact copies (bill lines,
-    stock moves): de-duplicating on the id alone shuffles one column's hash
-    instead of comparing whole rows.
+    Used for tables whose rows sharing a line id are exact copies (bill
+    lines, stock moves). Because the copies are whole-row equal, a plain
+    ``distinct`` gives the same rows; it plans as a hash aggregate with
+    map-side combining, whereas keeping one row per key plans ``first()``
+    over string columns as a sort-based aggregate.
     """
-    return df.dropDuplicates(list(key))
+    return df.distinct()
