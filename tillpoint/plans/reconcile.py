@@ -26,6 +26,7 @@ from tillpoint.operators.ordering import number_rows
 from tillpoint.operators.shape import conform
 from tillpoint.params import QR_MARKER, ReportParams, params_from
 from tillpoint.plans.common import bills_current, window_bills, with_staff
+from tillpoint.plans.sales import VOID_WORDS
 from tillpoint.sources.tables import Tables, load_tables
 
 REF_LEN = 6
@@ -274,7 +275,7 @@ def scorecard_frame(t: Tables, month: str, marker: str = QR_MARKER) -> DataFrame
         F.sum("net_amount").alias("net_sales"),
         F.sum(F.when(qr, F.col("net_amount"))).alias("qr_sales"),
         F.count_if("matched").alias("matched_bills"),
-        F.count_if(mentions_any("additional_comments", ("cancel", "void"))).alias("voided_bills"),
+        F.count_if(mentions_any("additional_comments", VOID_WORDS)).alias("voided_bills"),
     )
     targets = t.branch_setup.select("shop_id", F.col("monthly_target").alias("target"))
     out = (

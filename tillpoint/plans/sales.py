@@ -113,10 +113,6 @@ def order_type_mix(spark, source, params: ReportParams | None = None,
     )
 
 
-def _all_shops(p: ReportParams) -> ReportParams:
-    return p.with_(shop_ids=None)
-
-
 def daily_sales(spark, source, params: ReportParams | None = None, **kw) -> DataFrame:
     """Net sales per calendar day over all shops, no exclusions."""
     p = params_from(params, **kw)
