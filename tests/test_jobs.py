@@ -37,16 +37,37 @@ def test_add_category_with_a_taken_name_adds_nothing(spark):
     assert rows(fresh) == [(8, 1, 4, "SALES - TEAS", D("9.00"), "Sale", True)]
 
 
-def test_insert_refuses_keys_that_exist(spark):
-    staff = [dict(shop_employee_id=5, shop_id=1, field_name="A", employee_type_id=1)]
-    sheet = [dict(target_id=1, kind="employee", shop_id=1, employee_id=5, monthly_target=D("1.00"), is_active=True)]
-    t = tables(spark, staff=staff, target_sheet=sheet)
-    out = maintenance.insert_employee_targets(spark, t)
-    assert rows(out) == [(1, 1, 5, D("1.00"), True)]  # nothing new to insert
-    from tillpoint.operators.merge import require_absent
-    batch = t.staff.selectExpr("shop_id", "shop_employee_id AS employee_id")
+def test_insert_refuses_keys_that_exist_or_repeat(spark):
+    sheet = [dict(target_id=1, kind="employee", shop_id=1, employee_id=5, monthly_target=D("1.00"), is_active=True),
+             dict(target_id=4, kind="qr_roster", shop_id=1, employee_id=5, employee_name="A", is_active=True)]
+    t = tables(spark, target_sheet=sheet)
+    schema = "shop_id BIGINT, employee_id BIGINT, monthly_target DECIMAL(18,2)"
+    taken = spark.createDataFrame([(1, 5, D("2.00"))], schema)
     with pytest.raises(BatchRejected):
-        require_absent(batch, t.target_sheet.where("kind = 'employee'"), ["shop_id", "employee_id"])
+        maintenance.insert_employee_targets(spark, t, taken)
+    twice = spark.createDataFrame([(1, 6, D("2.00")), (1, 6, D("3.00"))], schema)
+    with pytest.raises(BatchRejected):
+        maintenance.insert_employee_targets(spark, t, twice)
+    fresh = spark.createDataFrame([(2, 9, D("2.00")), (1, 6, D("3.00"))], schema)
+    assert rows(maintenance.insert_employee_targets(spark, t, fresh)) == [
+        (1, 1, 5, D("1.00"), True), (5, 1, 6, D("3.00"), True), (6, 2, 9, D("2.00"), True)]
+
+
+def test_updates_touch_only_existing_keys(spark):
+    sheet = [dict(target_id=1, kind="employee", shop_id=1, employee_id=5, monthly_target=D("1.00"), is_active=False)]
+    t = tables(spark, target_sheet=sheet)
+    changes = spark.createDataFrame([(1, 5, D("7.00")), (1, 99, D("9.00"))],
+                                    "shop_id BIGINT, employee_id BIGINT, monthly_target DECIMAL(18,2)")
+    assert rows(maintenance.update_targets_by_key(spark, t, changes)) == [(1, 1, 5, D("7.00"), False)]
+
+
+def test_branch_upsert_commits_and_replays(spark):
+    t = tables(spark, branch_setup=BRANCHES)
+    batch = spark.createDataFrame([(2, "Two Renamed"), (3, "Three")], "shop_id BIGINT, shop_name STRING")
+    once = maintenance.upsert_branches(spark, t, batch)
+    assert rows(once) == [(1, "One", True, D("10.00")), (2, "Two Renamed", True, None), (3, "Three", True, None)]
+    again = maintenance.upsert_branches(spark, t.with_frames(branch_setup=once), batch)
+    assert rows(again) == rows(once)
 
 
 def test_retiring_branches_clears_target_and_flag_together(spark):

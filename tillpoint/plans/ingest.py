@@ -159,9 +159,6 @@ def curated_tables(spark, source) -> Tables:
     return curated
 
 
-CUTOFF = "2026-01-01 00:00:00"
-
-
 def merge_bill_versions(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of bill rows into a current-bill table: keys the batch
     does not touch pass through untouched; for touched keys the latest
@@ -177,14 +174,13 @@ def merge_bill_versions(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(current_bills(contested))
 
 
-def upsert_bill_corrections(spark, source, cutoff: str = CUTOFF) -> DataFrame:
-    """Bill table as of ``cutoff`` merged with every row synced since, written
-    as a new version; equals the current bills of the whole source."""
+def upsert_bill_corrections(spark, source, existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of new and corrected bill rows into an existing current
+    bill table (see :func:`merge_bill_versions`) and commit the result as a
+    new version of the merged bill table of ``source``; returns the committed
+    rows. Applying the same batch again gives the same table."""
     t = load_tables(spark, source)
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    existing = current_bills(t.bills.where(F.col("synced_at") < cut))
-    batch = t.bills.where(F.col("synced_at") >= cut)
-    merged = conform(merge_bill_versions(existing, batch), BILLS)
+    merged = conform(merge_bill_versions(conform(existing, BILLS), conform(batch, BILLS)), BILLS)
     return conform(_write(spark, t, "bills_merged", merged), BILLS)
 
 

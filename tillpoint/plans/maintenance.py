@@ -70,10 +70,12 @@ def merge_branches(existing: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_branches(spark, source, max_shop_id: int = 39) -> DataFrame:
-    """Merge the outlets (shop_id <= max_shop_id) into the branch table."""
+def upsert_branches(spark, source, batch: DataFrame) -> DataFrame:
+    """Merge a batch of (shop_id, shop_name) into the branch table and commit
+    it: known shops take the batch name and are reactivated (their target is
+    kept), new shops are inserted active without a target. A batch that
+    repeats a shop id is refused and nothing is written."""
     t = load_tables(spark, source)
-    batch = t.outlets.where(F.col("shop_id") <= max_shop_id).select("shop_id", "shop_name")
     return commit(spark, t, "branch_setup", merge_branches(t.branch_setup, batch), BRANCHES)
 
 
@@ -97,45 +99,39 @@ def merge_targets(existing: DataFrame, batch: DataFrame, key: Sequence[str], max
     return updated.unionByName(fresh.withColumn("is_active", F.lit(True)).select(*cols))
 
 
-def upsert_category_targets(spark, source, category_id: int = 1,
-                            amount: Decimal = Decimal("123456.00")) -> DataFrame:
-    """Give every active branch ``amount`` as its target for ``category_id``,
-    updating existing (shop, category) targets and inserting the rest."""
+def upsert_category_targets(spark, source, batch: DataFrame) -> DataFrame:
+    """Merge a batch of (shop_id, category_id, monthly_target) into the
+    category targets and commit: every existing target of a batch key (all
+    copies when a key repeats) takes the batch amount; new keys are inserted
+    active with ids after the largest target id, in shop order. A batch that
+    repeats a key is refused."""
     t = load_tables(spark, source)
-    batch = t.branch_setup.where(F.col("is_active")).select(
-        "shop_id",
-        F.lit(category_id).cast("bigint").alias("category_id"),
-        F.lit(amount).cast("decimal(18,2)").alias("monthly_target"),
-    )
     merged = merge_targets(kind_rows(t, "category"), batch, ["shop_id", "category_id"], _next_id_after(t))
     return commit(spark, t, "category_targets", merged, CATEGORY_TARGETS)
 
 
-def _order_takers(t: Tables, amount: Decimal) -> DataFrame:
-    return t.staff.where((F.col("employee_type_id") == 1) & F.col("shop_id").isNotNull()).select(
-        "shop_id",
-        F.col("shop_employee_id").alias("employee_id"),
-        F.lit(amount).cast("decimal(18,2)").alias("monthly_target"),
-    )
-
-
-def upsert_employee_targets(spark, source, amount: Decimal = Decimal("500000.00")) -> DataFrame:
-    """Set ``amount`` as the target of every order taker, updating existing
-    (shop, employee) targets (activity kept) and inserting the rest."""
+def upsert_employee_targets(spark, source, batch: DataFrame) -> DataFrame:
+    """Merge a batch of (shop_id, employee_id, monthly_target) into the
+    employee targets and commit: matching targets take the batch amount and
+    keep their activity; new keys are inserted active with fresh ids in
+    (shop, employee) order."""
     t = load_tables(spark, source)
-    merged = merge_targets(kind_rows(t, "employee"), _order_takers(t, amount), ["shop_id", "employee_id"],
-                           _next_id_after(t))
+    merged = merge_targets(kind_rows(t, "employee"), batch, ["shop_id", "employee_id"], _next_id_after(t))
     return commit(spark, t, "employee_targets", merged, EMPLOYEE_TARGETS)
 
 
-def insert_employee_targets(spark, source, amount: Decimal = Decimal("300000.00")) -> DataFrame:
-    """Insert ``amount`` targets for order takers without one, after checking
-    that no batch key exists already or repeats."""
+def _employee_targets(t: Tables) -> DataFrame:
+    return kind_rows(t, "employee").select("target_id", "shop_id", "employee_id", "monthly_target", "is_active")
+
+
+def insert_employee_targets(spark, source, batch: DataFrame) -> DataFrame:
+    """Insert a batch of new (shop_id, employee_id, monthly_target) targets
+    with fresh ids in key order, after checking that no batch key repeats or
+    already exists; a failed check raises and nothing is written."""
     t = load_tables(spark, source)
-    existing = kind_rows(t, "employee").select("target_id", "shop_id", "employee_id", "monthly_target", "is_active")
-    batch = _order_takers(t, amount).join(existing.select("shop_id", "employee_id"), ["shop_id", "employee_id"],
-                                          "left_anti")
+    existing = _employee_targets(t)
     key = ["shop_id", "employee_id"]
+    batch = batch.select(*key, "monthly_target")
     require_unique(batch, key, "insert batch")
     require_absent(batch, existing, key, "insert batch")
     added = with_new_ids(batch, _next_id_after(t), [F.col(k).asc() for k in key], "target_id").withColumn(
@@ -145,26 +141,23 @@ def insert_employee_targets(spark, source, amount: Decimal = Decimal("300000.00"
                   EMPLOYEE_TARGETS)
 
 
-def update_targets_by_key(spark, source, shop_id: int = 2, raise_by: Decimal = Decimal("10000.00"),
-                          unknown_key: tuple[int, int, Decimal] = (2, 99999, Decimal("1.00"))) -> DataFrame:
-    """Raise the employee targets of one shop by ``raise_by`` through a keyed
-    update batch; a batch key with no target (``unknown_key``) changes nothing."""
+def update_targets_by_key(spark, source, changes: DataFrame) -> DataFrame:
+    """Apply (shop_id, employee_id, monthly_target) changes to the employee
+    targets with those keys and commit; keys without a target change
+    nothing, nothing is inserted or deleted. A batch naming one key twice is
+    refused."""
     t = load_tables(spark, source)
-    existing = kind_rows(t, "employee").select("target_id", "shop_id", "employee_id", "monthly_target", "is_active")
-    raised = existing.where((F.col("shop_id") == shop_id) & F.col("monthly_target").isNotNull()).select(
-        "shop_id", "employee_id", (F.col("monthly_target") + F.lit(raise_by)).cast("decimal(18,2)").alias("monthly_target")
-    )
-    extra = spark.createDataFrame([unknown_key], "shop_id BIGINT, employee_id BIGINT, monthly_target DECIMAL(18,2)")
-    batch = raised.unionByName(extra).distinct()
-    require_unique(batch, ["shop_id", "employee_id"], "update batch")
-    updated = update_by_key(existing, batch, ["shop_id", "employee_id"], ["monthly_target"])
+    key = ["shop_id", "employee_id"]
+    changes = changes.select(*key, "monthly_target").distinct()
+    require_unique(changes, key, "update batch")
+    updated = update_by_key(_employee_targets(t), changes, key, ["monthly_target"])
     return commit(spark, t, "employee_targets", updated, EMPLOYEE_TARGETS)
 
 
 def delete_targets_by_key(spark, source) -> DataFrame:
     """Delete employee targets whose employee is missing or unknown to staff."""
     t = load_tables(spark, source)
-    existing = kind_rows(t, "employee").select("target_id", "shop_id", "employee_id", "monthly_target", "is_active")
+    existing = _employee_targets(t)
     staff_ids = t.staff.select(F.col("shop_employee_id").alias("employee_id"))
     gone = existing.where(F.col("employee_id").isNull()).unionByName(
         existing.where(F.col("employee_id").isNotNull()).join(staff_ids, "employee_id", "left_anti")
