@@ -11,7 +11,7 @@ from tillpoint.sources.tables import Tables
 
 LAZY_REPORTS = [
     sales.branch_summary, sales.shop_totals, sales.order_taker_sales, sales.order_type_mix, sales.daily_sales,
-    sales.monthly_trend, sales.sales_by_employee, sales.sales_by_shop, sales.sales_by_customer, sales.voided_sales,
+    sales.monthly_trend, sales.shift_sales_profile, inventory.stock_valuation_by_shop, sales.sales_by_employee, sales.sales_by_shop, sales.sales_by_customer, sales.voided_sales,
     products.product_allocation_by_shop, products.top10_products, products.overview_product_leaderboard,
     products.gross_sales_by_product, products.product_performance, products.customer_product_sales,
     products.line_allocation, channel.qr_sales_by_employee, channel.employee_channel_split,

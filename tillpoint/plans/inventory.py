@@ -135,3 +135,38 @@ def stock_cover_days(spark, source, as_of=AS_OF, days: int = 28) -> DataFrame:
         "shop_inventory_id BIGINT, shop_id BIGINT, product_item_id BIGINT, quantity DECIMAL(18,2), "
         "sold_28d DECIMAL(28,2), cover_days DOUBLE",
     )
+
+
+def latest_costs(t: Tables) -> DataFrame:
+    """The cost price of each item on its most recent transfer line with a
+    cost (newest transfer date, then transfer id, then line id)."""
+    priced = moves_distinct(t).where(F.col("cost_price").isNotNull() & F.col("product_item_id").isNotNull())
+    return priced.groupBy("product_item_id").agg(
+        F.max_by("cost_price", F.struct("str_date", "str_id", "str_item_id")).alias("unit_cost")
+    )
+
+
+STOCK_VALUE = (
+    "shop_id BIGINT, stock_rows BIGINT, total_quantity DECIMAL(28,2), valued_rows BIGINT, "
+    "stock_value DECIMAL(38,4), unvalued_rows BIGINT"
+)
+
+
+def stock_valuation_by_shop(spark, source) -> DataFrame:
+    """Stock value per shop: every stock row's quantity at its item's latest
+    transfer cost. Rows without a quantity or without any known cost are
+    counted as unvalued; negative quantities are valued as they stand."""
+    t = load_tables(spark, source)
+    valued = F.col("quantity").isNotNull() & F.col("unit_cost").isNotNull()
+    out = (
+        t.shop_stock.join(latest_costs(t), "product_item_id", "left")
+        .groupBy("shop_id")
+        .agg(
+            F.count(F.lit(1)).alias("stock_rows"),
+            F.sum("quantity").alias("total_quantity"),
+            F.count_if(valued).alias("valued_rows"),
+            F.coalesce(F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0).cast("decimal(38,4)")).alias("stock_value"),
+            F.count_if(~valued).alias("unvalued_rows"),
+        )
+    )
+    return conform(out, STOCK_VALUE)

@@ -203,3 +203,23 @@ def voided_sales(spark, source, params: ReportParams | None = None, words: Seque
     t = load_tables(spark, source)
     out = report_bills(t, p, shops=False, mode=False).where(mentions_any("additional_comments", words))
     return conform(out, VOIDED)
+
+
+SHIFT_PROFILE = "shop_id BIGINT, weekday INT, hour INT, bills BIGINT, net_sales DECIMAL(28,2), avg_bill DOUBLE"
+
+
+def shift_sales_profile(spark, source, params: ReportParams | None = None, **kw) -> DataFrame:
+    """Bills and net sales per shop by weekday (1 Monday to 7 Sunday) and hour
+    of the sale, over all shops and no exclusions, for staffing the busy
+    hours; ``avg_bill`` is net sales per bill (null when no amounts)."""
+    kw.setdefault("shop_ids", None)
+    p = params_from(params, **kw)
+    t = load_tables(spark, source)
+    bills = report_bills(t, p, mode=False)
+    out = bills.groupBy(
+        "shop_id",
+        (F.weekday("sale_date") + 1).alias("weekday"),
+        F.hour("sale_date").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("bills"), F.sum("net_amount").alias("net_sales"))
+    out = out.withColumn("avg_bill", F.col("net_sales").cast("double") / F.col("bills").cast("double"))
+    return conform(out, SHIFT_PROFILE)
