@@ -47,14 +47,20 @@ def late_sync_report(spark, source, late_after: str = LATE_AFTER) -> DataFrame:
     return conform(out, "shop_id BIGINT, sale_day DATE, bills BIGINT, late_bills BIGINT, late_net DECIMAL(28,2)")
 
 
-def approx_distinct_customers(spark, source, rsd: float = 0.01) -> DataFrame:
-    """Bills (exact) and distinct named customers (HyperLogLog++ estimate with
-    relative standard deviation ``rsd``) per shop and month. The sketch is
-    merged map-side, so a shop's month never gathers its names in one task."""
+def approx_distinct_customers(spark, source, lg_config_k: int = 16) -> DataFrame:
+    """Bills (exact) and distinct named customers (estimated) per shop and
+    month, for dashboards at scale.
+
+    The estimate is an HLL sketch (``hll_sketch_agg``): small groups keep an
+    exact list of hashed names, so a shop-month with a handful of customers
+    is counted without register collisions, and large groups switch to
+    ``2^lg_config_k`` registers (relative error about 0.4% at 16). Sketches
+    merge map-side, so a shop's month never gathers its names in one task.
+    """
     t = load_tables(spark, source)
     out = bills_current(t).groupBy("shop_id", F.trunc("sale_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("bills"),
-        F.approx_count_distinct("cust_name", rsd).alias("customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("cust_name", lg_config_k)).alias("customers"),
     )
     return conform(out, "shop_id BIGINT, month DATE, bills BIGINT, customers BIGINT")
 

@@ -7,11 +7,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "tillpoint", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with adaptive execution, no UI, UTC session time zone."""
+def local_session(app_name: str = "tillpoint", cores: int = 8, shuffle_partitions: int = 8,
+                  memory: str = "8g") -> SparkSession:
+    """A local session with adaptive execution, no UI, UTC session time zone;
+    ``memory`` is the heap of the single JVM (applies when it starts here)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
