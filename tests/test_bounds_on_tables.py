@@ -58,3 +58,46 @@ def test_forecast_on_the_odd_tables_is_whole_and_non_negative(spark, data_root):
     for r in rows:
         assert r.forecast_net_sales >= 0 and r.months_used == 6
         assert r.suggested_target >= 0 and r.suggested_target % 1000 == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_app_order_flags_match_a_brute_force_pass(spark, data_root, folder):
+    import json
+
+    import pyarrow.parquet as pq
+
+    from tillpoint.plans.ingest import flag_app_orders
+    from tillpoint.sources.tables import Tables
+
+    path = f"{data_root}/{folder}"
+    orders = pq.read_table(f"{path}/app_orders.parquet").to_pandas()
+
+    def strict_object(text):
+        if text is None:
+            return False
+        try:
+            value = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            return False
+        return isinstance(value, dict)
+
+    first = orders.sort_values(["created_at", "id"]).groupby("external_order_id", dropna=False).head(1)
+    want = {int(i): (int(i) in set(first["id"]), strict_object(p)) for i, p in zip(orders["id"], orders["payload"])}
+    got = {r.id: (r.first_of_ref, r.payload_ok) for r in flag_app_orders(Tables(spark, path).app_orders).collect()}
+    assert got == want
+
+
+def test_table_profile_matches_the_files(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from tillpoint.plans.quality import PROFILED, table_profile
+
+    path = f"{data_root}/odd"
+    got = {(r.table_name, r.column_name): (r.ordinal, r.null_count, r.row_count)
+           for r in table_profile(spark, path, samples=False).collect()}
+    want = {}
+    for name in PROFILED:
+        table = pq.read_table(f"{path}/{name}.parquet")
+        for i, column in enumerate(table.column_names):
+            want[(name, column)] = (i + 1, table.column(column).null_count, table.num_rows)
+    assert got == want
