@@ -57,15 +57,22 @@ def classify_lateness(rows: DataFrame, lateness: str = LATENESS) -> DataFrame:
     hour = F.window("sale_date", "1 hour")
     return (
         rows.withColumn("_w", hour)
-        .withColumn("hour_start", F.col("_w.start").cast("timestamp_ntz"))
-        .withColumn("on_time", F.col("synced_at") <= F.col("_w.end").cast("timestamp_ntz") + F.expr(f"INTERVAL {lateness}"))
+        .withColumn("hour_start", F.col("_w.start"))
+        .withColumn("on_time", F.col("synced_at") <= F.col("_w.end") + F.expr(f"INTERVAL {lateness}"))
         .drop("_w")
     )
 
 
+def hour_of(col: str = "sale_date"):
+    """Start of the hourly event-time window of a TIMESTAMP_NTZ column.
+
+    ``window`` keeps the wall-clock type; ``date_trunc`` would pass through
+    the session time zone and move sales in a daylight-saving gap."""
+    return F.window(col, "1 hour").getField("start")
+
+
 def hourly_totals(bills: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", "sale_date").cast("timestamp_ntz")
-    out = bills.groupBy("shop_id", hour.alias("hour_start")).agg(
+    out = bills.groupBy("shop_id", hour_of().alias("hour_start")).agg(
         F.count(F.lit(1)).alias("bill_count"),
         F.coalesce(F.sum("net_amount"), F.lit(0).cast("decimal(28,2)")).alias("net_total"),
     )
@@ -96,9 +103,8 @@ def hourly_shop_sales_job(spark, source, files_per_batch: int | None = 1, latene
         merged = merge_bill_versions(read_or_empty(state, spark, BILLS), fresh)
         version = state.commit(conform(merged, BILLS))
         touched = rows.where(F.col("on_time")).select("shop_id", "hour_start").distinct()
-        hour = F.date_trunc("hour", "sale_date").cast("timestamp_ntz")
         recomputed = hourly_totals(
-            state.read(version).withColumn("hour_start", hour).join(touched, ["shop_id", "hour_start"], "left_semi")
+            state.read(version).withColumn("hour_start", hour_of()).join(touched, ["shop_id", "hour_start"], "left_semi")
         )
         kept = read_or_empty(hourly, spark, HOURLY).join(touched, ["shop_id", "hour_start"], "left_anti")
         hourly.commit(kept.unionByName(recomputed))
