@@ -22,6 +22,7 @@ import tillpoint.streaming
 
 
 def available_reports() -> dict:
+    """Every function of the plans and streaming modules taking (spark, source), by name."""
     found = {}
     for package in (tillpoint.plans, tillpoint.streaming):
         for info in pkgutil.iter_modules(package.__path__):
@@ -44,6 +45,7 @@ def _value(text: str):
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the report and write its result."""
     reports = available_reports()
     parser = argparse.ArgumentParser(prog="python -m tillpoint", description=__doc__.splitlines()[0])
     parser.add_argument("report", choices=sorted(reports))

@@ -25,6 +25,7 @@ from tillpoint.sources.schemas import BILL_KEY
 
 
 def line_value(qty: str = "qty", price: str = "unit_price") -> Column:
+    """Line value: quantity times unit price (null when either is null)."""
     return F.col(qty) * F.col(price)
 
 

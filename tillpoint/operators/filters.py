@@ -38,10 +38,12 @@ def window_condition(col: str | Column, start, end, end_inclusive_day: bool = Fa
 
 
 def in_window(df: DataFrame, col: str, params: ReportParams) -> DataFrame:
+    """Rows of ``df`` whose ``col`` lies in the report window of ``params``."""
     return df.where(window_condition(col, params.start, params.end, params.end_inclusive_day))
 
 
 def in_shops(df: DataFrame, shop_ids: Sequence[int] | None, col: str = "shop_id") -> DataFrame:
+    """Rows of the selected shops (all rows when ``shop_ids`` is None)."""
     if shop_ids is None:
         return df
     return df.where(F.col(col).isin(list(shop_ids)))

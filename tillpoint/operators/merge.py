@@ -26,11 +26,13 @@ def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_unique(batch: DataFrame, key: Sequence[str], what: str = "batch") -> None:
+    """Raise :class:`BatchRejected` when ``batch`` holds a key twice."""
     if not repeated_keys(batch, key).isEmpty():
         raise BatchRejected(f"{what} repeats a key on {list(key)}")
 
 
 def require_absent(batch: DataFrame, existing: DataFrame, key: Sequence[str], what: str = "batch") -> None:
+    """Raise :class:`BatchRejected` when a batch key is already in ``existing``."""
     if not batch.select(*key).join(existing.select(*key), list(key), "left_semi").isEmpty():
         raise BatchRejected(f"{what} holds keys that already exist on {list(key)}")
 

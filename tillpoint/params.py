@@ -59,6 +59,7 @@ CHANNEL_LABELS = (
 
 
 def as_date(value) -> _dt.date:
+    """A date from a date, a datetime or ISO text."""
     if isinstance(value, _dt.datetime):
         return value.date()
     if isinstance(value, _dt.date):

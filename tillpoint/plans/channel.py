@@ -46,6 +46,7 @@ CHANNEL_SPLIT = (
 
 
 def channel_split_frame(t: Tables, p: ReportParams, marker: str = QR_MARKER) -> DataFrame:
+    """QR versus normal split per employee for tables ``t`` and parameters ``p``."""
     bills = report_bills(t, p, mode=False).withColumn("is_qr", is_qr(marker))
     named = order_taker_columns(with_staff(bills, t))
     zero = F.lit(0).cast("decimal(18,2)")

@@ -82,6 +82,7 @@ def order_taker_columns(df: DataFrame) -> DataFrame:
 
 
 def outlet_names(t: Tables) -> DataFrame:
+    """(shop_id, shop_name) of the outlets."""
     return t.outlets.select("shop_id", "shop_name")
 
 

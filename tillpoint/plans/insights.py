@@ -87,6 +87,7 @@ PAYOUT = (
 
 
 def commission_payouts(t: Tables, month: str, rate: Decimal = COMMISSION_RATE) -> DataFrame:
+    """Payout rows of one month: matched bills, matched amount and commission per shop and employee."""
     bills = matched_flag(month_bills(t, month).where(F.col("employee_id").isNotNull()), t)
     matched = F.col("matched")
     out = bills.groupBy("shop_id", "employee_id").agg(

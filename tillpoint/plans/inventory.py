@@ -41,6 +41,7 @@ def low_stock_alerts(spark, source) -> DataFrame:
 
 
 def moves_distinct(t: Tables) -> DataFrame:
+    """Stock transfer lines with repeated rows once."""
     return distinct_by(t.stock_moves, ["str_item_id"])
 
 

@@ -47,6 +47,7 @@ def snapshot_for(spark: SparkSession, t: Tables, table: str) -> SnapshotTable:
 
 
 def commit(spark: SparkSession, t: Tables, table: str, df: DataFrame, ddl: str) -> DataFrame:
+    """Write ``df`` as the next version of the job's snapshot table and return the committed rows."""
     snap = snapshot_for(spark, t, table)
     version = snap.commit(conform(df, ddl))
     return conform(snap.read(version), ddl)

@@ -28,6 +28,7 @@ def _group_lines(t: Tables, bills: DataFrame) -> DataFrame:
 
 
 def allocation_frame(t: Tables, p: ReportParams) -> DataFrame:
+    """Allocation rows per (shop, report group) for tables ``t`` and parameters ``p``."""
     lines = _group_lines(t, report_bills(t, p))
     per_group = lines.groupBy(F.col("bill_shop_id").alias("shop_id"), "field_name").agg(
         F.sum("qty").alias("total_qty"), F.sum("allocated_net").alias("allocated_net")
@@ -131,6 +132,7 @@ CUSTOMER_PRODUCT = (
 
 
 def customer_product_frame(t: Tables, p: ReportParams, products: Sequence[str] | None = None) -> DataFrame:
+    """Fresh-product sales per customer for tables ``t`` and parameters ``p``."""
     bills = report_bills(t, p, shops=False).where(F.col("cust_name").isNotNull())
     bills = bills.select("sale_id", "shop_id", "cust_name", "net_amount")
     lines = lines_distinct(t).join(fresh_items(t, products), "product_item_id")

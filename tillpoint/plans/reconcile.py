@@ -35,6 +35,7 @@ MASTER_WINDOW = (_dt.date(2026, 1, 1), _dt.date(2026, 1, 30))
 
 
 def with_reference(bills: DataFrame) -> DataFrame:
+    """Bills with ``first_6_chars``, the app-order reference at the start of the adjustment comment."""
     return bills.withColumn("first_6_chars", first_chars("adjustment_comments", REF_LEN))
 
 
@@ -83,6 +84,7 @@ RECON_MASTER = (
 
 
 def recon_master_frame(t: Tables, p: ReportParams) -> DataFrame:
+    """Reconciliation listing rows for tables ``t`` and parameters ``p``."""
     refs = with_reference(_window_bills(t, p))
     orders = t.app_orders.select(F.col("id").alias("app_order_id"), F.col("external_order_id"))
     rows = reference_join(refs, orders, "external_order_id").withColumn(
@@ -153,6 +155,7 @@ COMMISSION_WINDOW = (_dt.date(2026, 1, 10), _dt.date(2026, 1, 11))
 
 
 def employee_summary_frame(t: Tables, p: ReportParams) -> DataFrame:
+    """Matched and unmatched counts and amounts per shop and employee."""
     bills = _window_bills(t, p).where(F.col("employee_id").isNotNull())
     counted = with_order_count(bills, t)
     n = F.col("n_orders")
@@ -253,6 +256,7 @@ def month_bounds(month: str) -> tuple[_dt.datetime, _dt.datetime]:
 
 
 def month_bills(t: Tables, month: str) -> DataFrame:
+    """Current bills with a sale date in the 'YYYY-MM' month."""
     lo, hi = month_bounds(month)
     df = bills_current(t).where((F.col("sale_date") >= ts_literal(lo)) & (F.col("sale_date") < ts_literal(hi)))
     if "sale_month" in df.columns:
@@ -267,6 +271,7 @@ def matched_flag(bills: DataFrame, t: Tables) -> DataFrame:
 
 
 def scorecard_frame(t: Tables, month: str, marker: str = QR_MARKER) -> DataFrame:
+    """Monthly scorecard rows, one per outlet."""
     bills = matched_flag(month_bills(t, month), t)
     qr = F.coalesce(F.col("external_ref_type") == F.lit(marker), F.lit(False))
     zero = F.lit(0).cast("decimal(28,2)")

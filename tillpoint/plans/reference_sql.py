@@ -12,4 +12,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
+    """Report name to the text of its reference SQL."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

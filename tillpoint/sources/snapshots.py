@@ -23,6 +23,8 @@ _PREFIX = "v="
 
 
 class SnapshotTable:
+    """A table kept as numbered, complete versions under ``root`` (see the module notes)."""
+
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")

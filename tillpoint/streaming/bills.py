@@ -72,6 +72,7 @@ def hour_of(col: str = "sale_date"):
 
 
 def hourly_totals(bills: DataFrame) -> DataFrame:
+    """Bills and net sales per shop and hour of sale."""
     out = bills.groupBy("shop_id", hour_of().alias("hour_start")).agg(
         F.count(F.lit(1)).alias("bill_count"),
         F.coalesce(F.sum("net_amount"), F.lit(0).cast("decimal(28,2)")).alias("net_total"),

@@ -25,6 +25,7 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def job_root(spark: SparkSession, folder: str, job: str) -> str:
+    """Folder of a streaming job's checkpoint and tables, keyed by its input folder."""
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_root(spark)}/tillpoint/streams/{digest}/{job}"
 
@@ -63,6 +64,7 @@ class StreamJob:
 
 
 def read_or_empty(snap: SnapshotTable, spark: SparkSession, ddl: str) -> DataFrame:
+    """The latest committed version, or an empty frame of ``ddl`` before the first commit."""
     if snap.latest() is None:
         return spark.createDataFrame([], ddl)
     return snap.read()
