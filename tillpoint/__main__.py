@@ -3,7 +3,7 @@
     python -m tillpoint REPORT SOURCE_FOLDER OUTPUT_PATH [--format parquet] [--set name=value ...]
 
 REPORT is any function of ``tillpoint.plans`` or ``tillpoint.streaming``
-taking ``(spark, source)``; ``--set`` passes keyword parameters (dates as
+that runs from ``(spark, source)`` alone; ``--set`` passes keyword parameters (dates as
 YYYY-MM-DD, lists comma-separated). The result is written with Spark's
 writer (a folder of part files); nothing is collected.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+from decimal import Decimal, InvalidOperation
 import inspect
 import pkgutil
 
@@ -30,17 +31,26 @@ def available_reports() -> dict:
             for name, fn in inspect.getmembers(module, inspect.isfunction):
                 if fn.__module__ != module.__name__ or name.startswith("_"):
                     continue
-                if list(inspect.signature(fn).parameters)[:2] == ["spark", "source"]:
+                params = list(inspect.signature(fn).parameters.values())
+                runnable = all(p.default is not inspect.Parameter.empty or p.kind in (p.VAR_KEYWORD, p.VAR_POSITIONAL)
+                               for p in params[2:])
+                if [p.name for p in params[:2]] == ["spark", "source"] and runnable:
                     found[name] = fn
     return found
 
 
 def _value(text: str):
+    """Command-line value: comma lists become tuples, whole numbers ints,
+    decimal numbers Decimals; anything else stays text."""
     if "," in text:
         return tuple(_value(x) for x in text.split(",") if x)
     try:
         return int(text)
     except ValueError:
+        pass
+    try:
+        return Decimal(text)
+    except InvalidOperation:
         return text
 
 
