@@ -211,3 +211,16 @@ def test_channel_shares_round_exact_ties_not_binary_approximations(spark):
     got = collect(sales.order_type_mix(spark, tables(spark, outlets=OUTLETS, bills=rows)), "order_type")
     assert got["Takeaway"]["orders_pct"] == 61.2
     assert got["Dine In"]["orders_pct"] == 38.8  # 38.75
+
+
+def test_options_keep_empty_branches_and_join_lines_on_the_full_key(spark):
+    t = tables(spark, outlets=OUTLETS, bills=[bill(1), bill(2, shop_id=3, cust_name=None)])
+    kept = collect(sales.branch_summary(spark, t, keep_empty=True), "shop_id")
+    assert set(kept) == {2, 3, 4} and kept[3]["total_sales"] == 0
+    lines = [dict(sale_line_item_id=1, shop_id=2, sale_id=5, unit_price=D("10.00"), qty=D("1.00"),
+                  product_item_id=1, product_code="A")]
+    codes = [dict(product_item_id=1, field_name="Grill", product_code="A")]
+    shared = tables(spark, outlets=OUTLETS, bill_lines=lines, barcodes=codes,
+                    bills=[bill(5, shop_id=2, net="10.00"), bill(5, shop_id=3, net="20.00", invoice_no=7)])
+    own = products.product_allocation_by_shop(spark, shared, line_key=("sale_id", "shop_id")).collect()
+    assert [(r.shop_id, r.allocated_net) for r in own] == [(2, pytest.approx(10.0))]

@@ -19,17 +19,20 @@ ALLOCATION_BY_SHOP = (
 )
 
 
-def _group_lines(t: Tables, bills: DataFrame) -> DataFrame:
-    """Allocated lines of ``bills`` (joined on sale_id alone) matched to every
-    item-list row with the same item id and code; bill shop kept as shop_id."""
-    alloc = allocate(bills, lines_distinct(t), ["sale_id"], bill_cols=("shop_id", "net_amount"))
+def _group_lines(t: Tables, bills: DataFrame, line_key: Sequence[str] = ("sale_id",)) -> DataFrame:
+    """Allocated lines of ``bills`` (joined on ``line_key``, sale_id alone by
+    default) matched to every item-list row with the same item id and code;
+    the bill's shop is kept as ``bill_shop_id``."""
+    alloc = allocate(bills, lines_distinct(t), list(line_key), bill_cols=("shop_id", "net_amount"))
+    if "shop_id" in line_key:
+        alloc = alloc.withColumn("bill_shop_id", F.col("shop_id"))
     codes = t.barcodes.select("product_item_id", "product_code", "field_name")
     return alloc.join(codes, ["product_item_id", "product_code"])
 
 
-def allocation_frame(t: Tables, p: ReportParams) -> DataFrame:
+def allocation_frame(t: Tables, p: ReportParams, line_key: Sequence[str] = ("sale_id",)) -> DataFrame:
     """Allocation rows per (shop, report group) for tables ``t`` and parameters ``p``."""
-    lines = _group_lines(t, report_bills(t, p))
+    lines = _group_lines(t, report_bills(t, p), line_key)
     per_group = lines.groupBy(F.col("bill_shop_id").alias("shop_id"), "field_name").agg(
         F.sum("qty").alias("total_qty"), F.sum("allocated_net").alias("allocated_net")
     )
@@ -37,16 +40,20 @@ def allocation_frame(t: Tables, p: ReportParams) -> DataFrame:
     return conform(out, ALLOCATION_BY_SHOP)
 
 
-def product_allocation_by_shop(spark, source, params: ReportParams | None = None, **kw) -> DataFrame:
+def product_allocation_by_shop(spark, source, params: ReportParams | None = None,
+                               line_key: Sequence[str] = ("sale_id",), **kw) -> DataFrame:
     """Quantity and allocated net sales per shop and report group.
 
     Each bill's net amount is split over its lines by line-value share, the
     bill value counting every line with the bill's sale id. Lines meet the
     item list on item id and code, so a line whose code is stale or missing is
-    not attributed to any group, and a repeated list row counts twice.
+    not attributed to any group, and a repeated list row counts twice. Lines
+    join bills on sale_id alone by default, so a sale id used by two shops
+    joins across them; ``line_key=("sale_id", "shop_id")`` keeps each line to
+    its own shop's bill.
     """
     p = params_from(params, **kw)
-    return allocation_frame(load_tables(spark, source), p)
+    return allocation_frame(load_tables(spark, source), p, line_key)
 
 
 def top10_products(spark, source, params: ReportParams | None = None, n: int = 10, **kw) -> DataFrame:

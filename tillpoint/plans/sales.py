@@ -26,12 +26,14 @@ from tillpoint.sources.tables import load_tables
 BRANCH_SUMMARY = "shop_id BIGINT, shop_name STRING, total_sales BIGINT, total_net DECIMAL(28,2)"
 
 
-def branch_summary(spark, source, params: ReportParams | None = None, **kw) -> DataFrame:
+def branch_summary(spark, source, params: ReportParams | None = None, keep_empty: bool = False,
+                   **kw) -> DataFrame:
     """Per selected branch: distinct bills and net sales in the window.
 
     Unfiltered mode lists every selected outlet (zeros when it sold nothing);
     Filtered mode drops blocked bills, and an outlet left without bills has no
-    row (the exclusion acts like a WHERE on the joined bills).
+    row (the exclusion acts like a WHERE on the joined bills) unless
+    ``keep_empty`` is set, which lists it with zeros as Unfiltered mode does.
     """
     p = params_from(params, **kw)
     t = load_tables(spark, source)
@@ -43,7 +45,7 @@ def branch_summary(spark, source, params: ReportParams | None = None, **kw) -> D
     outlets = outlet_names(t)
     if p.shop_ids is not None:
         outlets = outlets.where(F.col("shop_id").isin(list(p.shop_ids)))
-    how = "inner" if p.filtered else "left"
+    how = "inner" if p.filtered and not keep_empty else "left"
     out = outlets.join(per_shop, "shop_id", how).select(
         "shop_id",
         "shop_name",
