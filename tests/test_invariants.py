@@ -41,3 +41,11 @@ def test_allocated_amounts_add_up_to_the_net_amount(spark, odd):
     assert checked
     for r in checked:
         assert r.allocated == pytest.approx(float(r.net_amount or Decimal(0)), abs=1e-6)
+
+
+def test_deduplicated_external_ids_make_matches_add_up(spark, odd):
+    counts = {r.category: r.total_count for r in reconcile.recon_counts(spark, odd, dedupe_external=True).collect()}
+    assert counts["Matched (App Orders)"] + counts["Unmatched (Normal Sales)"] == counts["All Sales"]
+    master = reconcile.recon_master(spark, odd, dedupe_external=True)
+    assert master.count() == counts["All Sales"]
+    assert master.where("match_status = 'Match'").count() == counts["Matched (App Orders)"]

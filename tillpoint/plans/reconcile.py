@@ -51,15 +51,27 @@ def reference_join(refs: DataFrame, orders: DataFrame, order_key: str) -> DataFr
     return keyed.join(orders, cond, "left").drop("_ref_key")
 
 
-def orders_per_reference(t: Tables) -> DataFrame:
+def app_orders(t: Tables, dedupe_external: bool = False) -> DataFrame:
+    """The app orders; with ``dedupe_external`` only the first arrival of each
+    external id (earliest created_at, then smaller id), so a bill pairs with
+    at most one order."""
+    if not dedupe_external:
+        return t.app_orders
+    first = t.app_orders.groupBy("external_order_id").agg(
+        F.min(F.struct("created_at", "id")).getField("id").alias("id")
+    )
+    return t.app_orders.join(first.select("id"), "id", "left_semi")
+
+
+def orders_per_reference(t: Tables, dedupe_external: bool = False) -> DataFrame:
     """Number of app orders per external id (one row per id)."""
-    return t.app_orders.groupBy("external_order_id").agg(F.count(F.lit(1)).alias("n_orders"))
+    return app_orders(t, dedupe_external).groupBy("external_order_id").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
-def with_order_count(bills: DataFrame, t: Tables) -> DataFrame:
+def with_order_count(bills: DataFrame, t: Tables, dedupe_external: bool = False) -> DataFrame:
     """Bills with ``n_orders``: app orders whose external id equals the
     bill's reference (0 when none or when the reference is null)."""
-    counts = orders_per_reference(t).withColumnRenamed("external_order_id", "_order_ref")
+    counts = orders_per_reference(t, dedupe_external).withColumnRenamed("external_order_id", "_order_ref")
     out = reference_join(with_reference(bills), counts, "_order_ref").drop("_order_ref")
     return out.withColumn("n_orders", F.coalesce("n_orders", F.lit(0).cast("bigint")))
 
@@ -83,10 +95,10 @@ RECON_MASTER = (
 )
 
 
-def recon_master_frame(t: Tables, p: ReportParams) -> DataFrame:
+def recon_master_frame(t: Tables, p: ReportParams, dedupe_external: bool = False) -> DataFrame:
     """Reconciliation listing rows for tables ``t`` and parameters ``p``."""
     refs = with_reference(_window_bills(t, p))
-    orders = t.app_orders.select(F.col("id").alias("app_order_id"), F.col("external_order_id"))
+    orders = app_orders(t, dedupe_external).select(F.col("id").alias("app_order_id"), F.col("external_order_id"))
     rows = reference_join(refs, orders, "external_order_id").withColumn(
         "match_status", F.when(F.col("app_order_id").isNotNull(), F.lit("Match")).otherwise(F.lit("Unmatch"))
     )
@@ -96,12 +108,14 @@ def recon_master_frame(t: Tables, p: ReportParams) -> DataFrame:
     return conform(rows, RECON_MASTER)
 
 
-def recon_master(spark, source, params: ReportParams | None = None, **kw) -> DataFrame:
+def recon_master(spark, source, params: ReportParams | None = None, dedupe_external: bool = False,
+                 **kw) -> DataFrame:
     """Every bill in the window with its matching app order(s), if any, and
     shop and employee details. A bill whose reference matches two app orders
-    appears twice."""
+    appears twice, unless ``dedupe_external`` keeps only the first arrival of
+    each external id."""
     p = _window_params(params, kw, MASTER_WINDOW)
-    return recon_master_frame(load_tables(spark, source), p)
+    return recon_master_frame(load_tables(spark, source), p, dedupe_external)
 
 
 def recon_master_matched_first(spark, source, params: ReportParams | None = None, **kw) -> DataFrame:
@@ -125,12 +139,14 @@ def recon_master_matched_first(spark, source, params: ReportParams | None = None
     )
 
 
-def recon_counts(spark, source, params: ReportParams | None = None, **kw) -> DataFrame:
+def recon_counts(spark, source, params: ReportParams | None = None, dedupe_external: bool = False,
+                 **kw) -> DataFrame:
     """Three labelled counts in one pass: all bills, matched rows (a bill
-    paired with two app orders counts twice) and unmatched bills."""
+    paired with two app orders counts twice, unless ``dedupe_external``) and
+    unmatched bills."""
     p = _window_params(params, kw, MASTER_WINDOW)
     t = load_tables(spark, source)
-    counted = with_order_count(_window_bills(t, p), t)
+    counted = with_order_count(_window_bills(t, p), t, dedupe_external)
     totals = counted.agg(
         F.count(F.lit(1)).alias("all_sales"),
         F.coalesce(F.sum("n_orders"), F.lit(0)).alias("matched"),
