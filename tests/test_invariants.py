@@ -49,3 +49,8 @@ def test_deduplicated_external_ids_make_matches_add_up(spark, odd):
     master = reconcile.recon_master(spark, odd, dedupe_external=True)
     assert master.count() == counts["All Sales"]
     assert master.where("match_status = 'Match'").count() == counts["Matched (App Orders)"]
+
+
+def test_deduplicated_summary_counts_each_bill_once(spark, odd):
+    rows = reconcile.recon_employee_summary(spark, odd, dedupe_external=True, end="2026-01-31").collect()
+    assert rows and all(r.matched_count + r.unmatched_count == r.total_count for r in rows)

@@ -170,10 +170,10 @@ SUMMARY_WINDOW = (_dt.date(2026, 1, 1), _dt.date(2026, 1, 2))
 COMMISSION_WINDOW = (_dt.date(2026, 1, 10), _dt.date(2026, 1, 11))
 
 
-def employee_summary_frame(t: Tables, p: ReportParams) -> DataFrame:
+def employee_summary_frame(t: Tables, p: ReportParams, dedupe_external: bool = False) -> DataFrame:
     """Matched and unmatched counts and amounts per shop and employee."""
     bills = _window_bills(t, p).where(F.col("employee_id").isNotNull())
-    counted = with_order_count(bills, t)
+    counted = with_order_count(bills, t, dedupe_external)
     n = F.col("n_orders")
     rows = F.greatest(n, F.lit(1))
     net = F.col("net_amount")
@@ -202,19 +202,20 @@ def employee_summary_frame(t: Tables, p: ReportParams) -> DataFrame:
     return conform(out, EMPLOYEE_SUMMARY)
 
 
-def recon_employee_summary(spark, source, params: ReportParams | None = None, **kw) -> DataFrame:
+def recon_employee_summary(spark, source, params: ReportParams | None = None, dedupe_external: bool = False,
+                           **kw) -> DataFrame:
     """Per shop and employee: counts and net amounts of app-matched and
     unmatched rows and totals; employees unknown to staff of one shop form
     one group."""
     p = _window_params(params, kw, SUMMARY_WINDOW)
-    return employee_summary_frame(load_tables(spark, source), p)
+    return employee_summary_frame(load_tables(spark, source), p, dedupe_external)
 
 
 def recon_commission(spark, source, params: ReportParams | None = None, rate: Decimal = COMMISSION_RATE,
-                     **kw) -> DataFrame:
+                     dedupe_external: bool = False, **kw) -> DataFrame:
     """The employee reconciliation summary with a commission on matched net sales."""
     p = _window_params(params, kw, COMMISSION_WINDOW)
-    out = employee_summary_frame(load_tables(spark, source), p).withColumn(
+    out = employee_summary_frame(load_tables(spark, source), p, dedupe_external).withColumn(
         "matched_commission", F.col("matched_amount") * F.lit(Decimal(rate)).cast("decimal(3,2)")
     )
     return conform(
