@@ -127,6 +127,18 @@ def judge(measured: DataFrame, limits: list[tuple[int, float, float]], min_words
         & (odd_chunks <= chunk_share * F.size("chunk_ratios")))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, min_words: int = 50) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with limits from the documents whose ``quality`` in
+    ``labels`` is 1."""
+    names = [field.split()[0] for field in COUNTS.split(", ")]
+    good = docs.select("doc_id", "text").join(labels.where("quality = 1"), "doc_id", "left_semi")
+    limits = fit_limits(good.select(per_text(COUNTS, text_counts)("text").alias("counts")).select("counts.*"))
+    row = F.struct(*docs.columns).alias("row")
+    measured = docs.select(row, per_text(COUNTS, text_counts)("text").alias("counts"))
+    judged = judge(measured.select("row", *[F.col(f"counts.{n}").alias(n) for n in names]), limits, min_words)
+    return judged.where("kept").select("row.*")
+
+
 def compression_verdicts(docs: DataFrame, labels: DataFrame, min_words: int = 50) -> DataFrame:
     """One row per document (``doc_id``, ``text``) with the values of ``COUNTS``, ``base_failed`` and
     ``kept``; the limits come from the documents whose ``quality`` in ``labels`` is 1.

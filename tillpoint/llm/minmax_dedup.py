@@ -189,6 +189,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, and of several such rows in one group a single
+    one."""
+    key = ["doc_id", "text_key"]
+    rows = near_duplicates(docs, size, percent).where("n_shingles > 0").checkpoint()
+    kept = rows.where("kept").groupBy("component").agg(F.min(F.struct(*key)).alias("stays"), F.count("*").alias("n"))
+    repeated = kept.where("n > 1")
+    surplus = rows.where("kept").join(repeated, "component").where(~F.struct(*key).eqNullSafe(F.col("stays")))
+    gone = rows.where("not kept").select(*key).union(surplus.select(*key)).distinct()
+    own = [F.col("own.doc_id").eqNullSafe(F.col("other.doc_id")), F.col("own.text_key") == F.col("other.text_key")]
+    left = docs.withColumn("text_key", text_key()).alias("own").join(gone.alias("other"), own, "left_anti")
+    again = repeated.select("stays.*").alias("other")
+    single = left.alias("own").join(again, own, "left_anti")
+    once = left.alias("own").join(again, own, "left_semi").dropDuplicates(key)
+    return single.union(once).select(docs.columns)
+
+
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of a folder's documents: three-word shingles, 85 % in common."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -175,6 +175,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         "contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= least_percent * F.col("n_words")))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated."""
+    found = find_contamination(docs.select(F.struct(*docs.columns).alias("row"), "text"), benchmark)
+    return found.where(~F.col("contaminated")).select("row.*")
+
+
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a folder's table with what it shares with the benchmark table."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
