@@ -3,27 +3,47 @@
 from __future__ import annotations
 
 import json
+import struct
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Words and word pieces kept per worker process.
-CACHED = 400_000
+#: Words, and parts of words, kept per worker process.
+CACHED = 500_000
+
+
+class _Filled(dict):
+    """A dict that works out missing values. When it is full it starts anew, and takes back from its
+    former content what is asked for again."""
+
+    def __init__(self, value):
+        super().__init__()
+        self.value, self.former = value, {}
+
+    def __missing__(self, key):
+        found = self.former.get(key)
+        if found is None:
+            found = self.value(key)
+        if len(self) >= CACHED:
+            self.former = dict(self)
+            self.clear()
+        self[key] = found
+        return found
 
 
 class WordTokens:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     A tokenizer that drops white space and encodes every part of its split pattern on its own gives a word
-    the same ids wherever it stands, so each word is encoded once. Other tokenizers get the whole text.
+    the same ids wherever it stands, so each word is encoded once. Other tokenizers, and texts that spell
+    out a special token, go through ``encode`` as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         form = json.loads(self.tokenizer.to_str())
-        self.special = [token["content"] for token in form["added_tokens"]]
+        self.special = [token["content"].encode() for token in form["added_tokens"]]
         parts = (form["pre_tokenizer"] or {}).get("pretokenizers", [])
         by_word = (
             [p["type"] for p in parts] == ["Split", "ByteLevel"] and parts[0]["behavior"] == "Removed"
@@ -31,36 +51,31 @@ class WordTokens:
         # regex counts some control characters as \s that tokenizers does not
         self.pattern = (regex.compile(parts[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
                         if by_word else None)
-        self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        steps = (form["normalizer"] or {}).get("normalizers", [])
+        self.lowers_ascii = [step["type"] for step in steps] == ["NFC", "Replace", "Lowercase"]
+        self.words, self.parts = _Filled(self._word), _Filled(self._part)
 
     def ids(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if self.pattern is None:
-            return self._encode(text.decode())
-        words = text.split()
-        if len(self.words) > CACHED:
-            self.words.clear()
-        for word in set(words).difference(self.words):
-            self.words[word] = self._word(word.decode())
-        return b"".join(map(self.words.__getitem__, words))
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        if any(token in word for token in self.special):
-            return self._encode(word)
-        if len(self.pieces) > CACHED:
-            self.pieces.clear()
-        word = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
-        return b"".join(self.pieces.get(piece) or self._piece(piece) for piece in self.pattern.findall(word))
-
-    def _piece(self, piece: str) -> bytes:
-        own = piece if piece.isascii() and piece.isprintable() else self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)[0][0]
-        found = np.array([token.id for token in self.tokenizer.model.tokenize(own)], "<u4").tobytes()
-        self.pieces[piece] = found
-        return found
+        if self.pattern is None or any(token in text for token in self.special):
+            return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        return b"".join(map(self.words.__getitem__, text.split()))
+
+    def _word(self, word: bytes) -> bytes:
+        if self.lowers_ascii and word.isascii():
+            text = word.lower().decode()
+        else:
+            text = word.decode()
+            text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return b"".join(map(self.parts.__getitem__, self.pattern.findall(text)))
+
+    def _part(self, part: str) -> bytes:
+        own = part if part.isascii() and part.isprintable() else self.tokenizer.pre_tokenizer.pre_tokenize_str(part)[0][0]
+        return _packed([token.id for token in self.tokenizer.model.tokenize(own)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
