@@ -127,12 +127,17 @@ def judge(measured: DataFrame, limits: list[tuple[int, float, float]], min_words
         & (odd_chunks <= chunk_share * F.size("chunk_ratios")))
 
 
+def _size_and_ratio(text: bytes | None) -> tuple:
+    return len(text or b""), _ratio(text) if text else None
+
+
 def keep_good(docs: DataFrame, labels: DataFrame, min_words: int = 50) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with limits from the documents whose ``quality`` in
     ``labels`` is 1."""
     names = [field.split()[0] for field in COUNTS.split(", ")]
-    good = docs.select("doc_id", "text").join(labels.where("quality = 1"), "doc_id", "left_semi")
-    limits = fit_limits(good.select(per_text(COUNTS, text_counts)("text").alias("counts")).select("counts.*"))
+    sized = docs.select("doc_id", per_text("bytes long, ratio double", _size_and_ratio)("text").alias("size"))
+    good = sized.select("doc_id", "size.*").join(labels.where("quality = 1"), "doc_id", "left_semi")
+    limits = fit_limits(good)  # texts stay out of the join's shuffle
     row = F.struct(*docs.columns).alias("row")
     measured = docs.select(row, per_text(COUNTS, text_counts)("text").alias("counts"))
     judged = judge(measured.select("row", *[F.col(f"counts.{n}").alias(n) for n in names]), limits, min_words)
