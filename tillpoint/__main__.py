@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 
 import tillpoint.plans
 import tillpoint.streaming
+from tillpoint.params import ReportParams
 
 
 def available_reports() -> dict:
@@ -54,6 +55,18 @@ def _value(text: str):
         return text
 
 
+def _typed(report, name: str, text: str):
+    """A command-line value in the form of the parameter's default."""
+    own = inspect.signature(report).parameters.get(name)
+    default = own.default if own else getattr(ReportParams(), name, None)
+    if isinstance(default, bool):
+        return text.strip().lower() in ("true", "yes", "1")
+    if isinstance(default, (tuple, list, frozenset)):
+        parts = [part for part in text.split(",") if part]
+        return tuple(parts if any(isinstance(x, str) for x in default) else map(_value, parts))
+    return text if isinstance(default, str) else _value(text)
+
+
 def main(argv=None) -> None:
     """Parse the command line, run the report and write its result."""
     reports = available_reports()
@@ -66,7 +79,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     params = dict(item.split("=", 1) for item in args.set)
     spark = SparkSession.builder.appName(f"tillpoint-{args.report}").getOrCreate()
-    df = reports[args.report](spark, args.source, **{k: _value(v) for k, v in params.items()})
+    df = reports[args.report](spark, args.source, **{k: _typed(reports[args.report], k, v) for k, v in params.items()})
     df.write.mode("errorifexists").format(args.format).option("header", "true").save(args.output)
 
 

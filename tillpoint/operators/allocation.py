@@ -43,6 +43,8 @@ def allocate(bills: DataFrame, lines: DataFrame, key: Sequence[str],
     ``key`` joins lines to bills (``["sale_id"]`` joins across shops that share
     a sale id, as the shop reports do; ``["sale_id", "shop_id"]`` is the full
     line key). ``bills`` must be current bills (unique on the bill key).
+    Repeated line rows count once; they are dropped after the join, in its
+    partitions, so lines of other bills are never compared.
     ``bill_cols`` are carried from the bill; a bill column that is also a
     line column is prefixed ``bill_``.
     """
@@ -52,7 +54,7 @@ def allocate(bills: DataFrame, lines: DataFrame, key: Sequence[str],
     names = dict(renamed)
     names.update(carried)
     bill_side = bills.select(*[F.col(c).alias(n) for c, n in names.items()])
-    joined = lines.join(bill_side, key).withColumn("line_value", line_value())
+    joined = lines.join(bill_side, key).distinct().withColumn("line_value", line_value())
     per_bill = Window.partitionBy(*[renamed[c] for c in BILL_KEY])
     net_col = names.get("net_amount", "net_amount")
     out = joined.withColumn("bill_value", F.sum("line_value").over(per_bill))

@@ -31,10 +31,9 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> D
 
 def bill_order(df: DataFrame) -> list[Column]:
     """Sort order that puts a bill key's current row first (see the module notes)."""
-    order = [F.col("synced_at").desc_nulls_last(), F.col("net_amount").desc_nulls_last()]
-    rest = [c for c in df.columns if c not in set(BILL_KEY) | {"synced_at", "net_amount"}]
-    order += [F.col(c).desc_nulls_last() for c in rest]
-    return order
+    first = ["synced_at", "net_amount", "sale_date"]
+    rest = [c for c in df.columns if c not in {*BILL_KEY, *first}]
+    return [F.col(c).desc_nulls_last() for c in first + rest]
 
 
 def current_bills(bills: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.operators.current import current_bills, distinct_by
-from tillpoint.operators.filters import exclude_blocked, in_shops, in_window
+from tillpoint.operators.filters import exclude_blocked, in_shops, window_condition
 from tillpoint.params import ReportParams
+from tillpoint.sources.schemas import BILL_KEY
 from tillpoint.sources.tables import Tables
 
 UNASSIGNED = "Online/Unassigned"
@@ -23,13 +24,27 @@ def bills_current(t: Tables) -> DataFrame:
     return current_bills(t.bills)
 
 
+def bills_where(t: Tables, on_sale_date: Column) -> DataFrame:
+    """Current bills that meet a condition on ``sale_date``.
+
+    Every version of a bill has to take part in choosing the current one, but
+    versions outside the condition only need the columns that decide
+    (``sale_date`` comes first among equal versions): the others are blanked,
+    so the shuffle carries full rows for the selected dates only."""
+    if t.bills_are_current:
+        return t.bills.where(on_sale_date)
+    deciding = {*BILL_KEY, "synced_at", "net_amount", "sale_date"}
+    slim = t.bills.select(*[c if c in deciding else F.when(on_sale_date, F.col(c)).alias(c) for c in t.bills.columns])
+    return current_bills(slim).where(on_sale_date)
+
+
 def window_bills(t: Tables, p: ReportParams) -> DataFrame:
     """Current bills with ``start <= sale_date <= end``.
 
     On a curated bill table partitioned by ``sale_month`` the matching month
     range is added as a partition filter, so only those months are listed
     and read."""
-    df = in_window(bills_current(t), "sale_date", p)
+    df = bills_where(t, window_condition("sale_date", p.start, p.end, p.end_inclusive_day))
     if "sale_month" in df.columns:
         lo = F.trunc(F.lit(p.start), "month")
         hi = F.trunc(F.lit(p.end), "month")

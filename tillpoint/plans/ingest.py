@@ -44,6 +44,8 @@ def curate_bills(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _write(spark, t: Tables, name: str, df: DataFrame, partition_by=()) -> DataFrame:
     snap = snapshot_for(spark, t, name)
     snap.partition_by = list(partition_by)
+    if partition_by:  # one file per partition value, or several for a large one
+        df = df.hint("rebalance", *partition_by)
     return snap.read(snap.commit(df))
 
 
@@ -75,14 +77,6 @@ def flag_lines(lines: DataFrame, bills: DataFrame) -> DataFrame:
     )
 
 
-def curate_lines(lines: DataFrame, bills: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines with a bill and line_value, orphan lines with a reason)."""
-    flagged = flag_lines(lines, bills)
-    kept = flagged.where(F.col("has_bill")).drop("has_bill")
-    orphans = flagged.where(~F.col("has_bill")).drop("has_bill", "line_value").withColumn("reason", F.lit("no bill"))
-    return kept, orphans
-
-
 def ingest_bill_lines(spark, source) -> DataFrame:
     """Curated line table: repeats removed, orphan lines quarantined, line
     value added, partitioned by shop.
@@ -155,7 +149,8 @@ def curated_tables(spark, source) -> Tables:
     prune ``sale_month`` partitions by their window."""
     t = load_tables(spark, source)
     bills = snapshot_for(spark, t, "bills").read()
-    curated = Tables(spark, t.folder, frames={"bills": bills}, fmt=t.fmt, bills_are_current=True)
+    curated = t.with_frames(bills=bills)
+    curated.bills_are_current = True
     return curated
 
 
@@ -191,7 +186,6 @@ __all__ = [
     "ingest_stock_moves",
     "upsert_bill_corrections",
     "curate_bills",
-    "curate_lines",
     "flag_app_orders",
     "merge_bill_versions",
     "curated_tables",

@@ -7,14 +7,14 @@ import datetime as _dt
 import hashlib
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.names import canonical_category
 from tillpoint.operators.allocation import allocate
 from tillpoint.operators.current import bill_order
 from tillpoint.operators.shape import conform
-from tillpoint.plans.common import bills_current, kind_rows, lines_distinct
+from tillpoint.plans.common import bills_current, kind_rows
 from tillpoint.plans.reconcile import COMMISSION_RATE, matched_flag, month_bills
 from tillpoint.session import work_root
 from tillpoint.sources.schemas import BILL_KEY
@@ -32,6 +32,8 @@ def late_sync_report(spark, source, late_after: str = LATE_AFTER) -> DataFrame:
     rows are shuffled once.
     """
     t = load_tables(spark, source)
+    if t.bills_are_current:
+        raise ValueError("late_sync_report needs the raw bill rows: a curated table has lost the first arrivals")
     raw = t.bills
     by_key = Window.partitionBy(*BILL_KEY)
     ranked = raw.withColumn("arrival", F.min("synced_at").over(by_key)).withColumn(
@@ -94,7 +96,7 @@ def commission_payouts(t: Tables, month: str, rate: Decimal = COMMISSION_RATE) -
         F.count_if(matched).alias("matched_bills"),
         F.coalesce(F.sum(F.when(matched, F.col("net_amount"))), F.lit(0).cast("decimal(28,2)")).alias("matched_amount"),
     )
-    out = out.withColumn("commission", F.col("matched_amount") * F.lit(Decimal(rate)).cast("decimal(3,2)"))
+    out = out.withColumn("commission", F.col("matched_amount") * F.lit(Decimal(rate)))
     return conform(out.withColumn("month", F.lit(month)), PAYOUT)
 
 
@@ -103,9 +105,9 @@ def monthly_commission_run(spark, source, month: str = "2026-01", rate: Decimal
     """Scheduled payout: commission on app-matched net sales per shop and
     employee for one month, written into a payout table partitioned by month.
 
-    The write replaces only that month's partition (dynamic partition
-    overwrite, committed at job end), so a rerun or a restart after a stop
-    leaves exactly one copy of the month and other months untouched.
+    The write replaces that month's folder, also when no payout is left, so a
+    rerun or a restart after a stop leaves exactly one copy of the month and
+    other months untouched.
     """
     t = load_tables(spark, source)
     if path is None:
@@ -113,12 +115,9 @@ def monthly_commission_run(spark, source, month: str = "2026-01", rate: Decimal
         path = f"{work_root(spark)}/tillpoint/tables/{digest}/commission_payouts"
     payouts = commission_payouts(t, month, rate)
     (
-        payouts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
+        payouts.drop("month").write.mode("overwrite").parquet(f"{path}/month={month}")
     )
-    written = spark.read.parquet(path).where(F.col("month") == F.lit(month))
+    written = spark.read.schema(PAYOUT).parquet(path).where(F.col("month") == F.lit(month))
     return conform(written, PAYOUT)
 
 
@@ -128,13 +127,13 @@ FORECAST = (
 )
 
 
-def monthly_category_sales(t: Tables) -> DataFrame:
-    """Allocated net sales per (shop, canonical category, month) over all
-    current bills, lines matched to report groups on item id and code."""
+def monthly_category_sales(t: Tables, first_month: Column, end_month: Column) -> DataFrame:
+    """Allocated net sales per (shop, canonical category, month) from
+    ``first_month`` until before ``end_month``, lines matched to report groups on item id and code."""
     bills = bills_current(t).select(
         "sale_id", "shop_id", "invoice_no", "net_amount", F.trunc("sale_date", "month").alias("month")
-    )
-    alloc = allocate(bills, lines_distinct(t), ["sale_id"], bill_cols=("shop_id", "net_amount", "month"))
+    ).where((F.col("month") >= first_month) & (F.col("month") < end_month))
+    alloc = allocate(bills, t.bill_lines, ["sale_id"], bill_cols=("shop_id", "net_amount", "month"))
     codes = t.barcodes.select("product_item_id", "product_code", "field_name")
     return (
         alloc.join(codes, ["product_item_id", "product_code"])
@@ -156,7 +155,8 @@ def target_suggestion_forecast(spark, source, history_months: int = 6, uplift: f
     ahead, floored at 0; the suggestion adds ``uplift`` and rounds up to a
     thousand. The current target is the latest (largest id) target of that
     shop and category. The forecast month defaults to the month after the
-    latest sale in the bills.
+    latest sale in the bills; a run in mid-month should name the current month,
+    which then is not taken as history.
     """
     t = load_tables(spark, source)
     if forecast_month is None:
@@ -165,7 +165,7 @@ def target_suggestion_forecast(spark, source, history_months: int = 6, uplift: f
     else:
         target_month = F.lit(_dt.date.fromisoformat(forecast_month + "-01"))
     first_month = F.add_months(target_month, -history_months)
-    recent = monthly_category_sales(t).where((F.col("month") >= first_month) & (F.col("month") < target_month))
+    recent = monthly_category_sales(t, first_month, target_month)
     history = recent.groupBy("shop_id", "category").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "sales"))).alias("by_month")
     )

@@ -12,7 +12,7 @@ from tillpoint.operators.current import distinct_by
 from tillpoint.operators.filters import ts_literal, window_condition
 from tillpoint.operators.shape import conform, top_n
 from tillpoint.params import as_date
-from tillpoint.plans.common import bills_current, lines_distinct
+from tillpoint.plans.common import bills_where
 from tillpoint.sources.tables import Tables, load_tables
 
 STOCK_ROW = (
@@ -115,10 +115,10 @@ def stock_cover_days(spark, source, as_of=AS_OF, days: int = 28) -> DataFrame:
     t = load_tables(spark, source)
     as_of = as_of if isinstance(as_of, _dt.datetime) else _dt.datetime.fromisoformat(str(as_of))
     lo = ts_literal(as_of - _dt.timedelta(days=days))
-    bills = bills_current(t).where((F.col("sale_date") >= lo) & (F.col("sale_date") < ts_literal(as_of)))
+    bills = bills_where(t, (F.col("sale_date") >= lo) & (F.col("sale_date") < ts_literal(as_of)))
     sold = (
-        lines_distinct(t)
-        .join(bills.select("sale_id", "shop_id"), ["sale_id", "shop_id"])
+        t.bill_lines.join(bills.select("sale_id", "shop_id", "invoice_no"), ["sale_id", "shop_id"])
+        .distinct()  # line repeats, after the join has dropped the other dates
         .groupBy("shop_id", "product_item_id")
         .agg(F.sum("qty").alias("sold"))
     )

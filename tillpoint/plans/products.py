@@ -23,7 +23,7 @@ def _group_lines(t: Tables, bills: DataFrame, line_key: Sequence[str] = ("sale_i
     """Allocated lines of ``bills`` (joined on ``line_key``, sale_id alone by
     default) matched to every item-list row with the same item id and code;
     the bill's shop is kept as ``bill_shop_id``."""
-    alloc = allocate(bills, lines_distinct(t), list(line_key), bill_cols=("shop_id", "net_amount"))
+    alloc = allocate(bills, t.bill_lines, list(line_key), bill_cols=("shop_id", "net_amount"))
     if "shop_id" in line_key:
         alloc = alloc.withColumn("bill_shop_id", F.col("shop_id"))
     codes = t.barcodes.select("product_item_id", "product_code", "field_name")
@@ -174,6 +174,6 @@ def line_allocation(spark, source) -> DataFrame:
     """Every current bill's net amount allocated to its lines by line value,
     lines joined on the full bill key (sale_id, shop_id), all dates."""
     t = load_tables(spark, source)
-    out = allocate(bills_current(t), lines_distinct(t), ["sale_id", "shop_id"],
+    out = allocate(bills_current(t), t.bill_lines, ["sale_id", "shop_id"],
                    bill_cols=("invoice_no", "net_amount"))
     return conform(out, LINE_ALLOCATION)

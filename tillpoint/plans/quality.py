@@ -106,7 +106,7 @@ def table_profile(spark, source, tables: Sequence[str] = PROFILED, samples: bool
         from tillpoint.plans.maintenance import snapshot_for
 
         snapshot_for(spark, t, "table_samples").commit(table_samples(spark, t, tables))
-    out = _union([profile(t.table(name), name) for name in tables])
+    out = _union([profile(t.stored(name), name) for name in tables])
     return conform(
         out, "table_name STRING, ordinal INT, column_name STRING, data_type STRING, null_count BIGINT, row_count BIGINT"
     )

@@ -25,7 +25,7 @@ from tillpoint.operators.filters import in_window, mentions_any, ts_literal
 from tillpoint.operators.ordering import number_rows
 from tillpoint.operators.shape import conform
 from tillpoint.params import QR_MARKER, ReportParams, params_from
-from tillpoint.plans.common import bills_current, window_bills, with_staff
+from tillpoint.plans.common import bills_current, bills_where, window_bills, with_staff
 from tillpoint.plans.sales import VOID_WORDS
 from tillpoint.sources.tables import Tables, load_tables
 
@@ -216,7 +216,7 @@ def recon_commission(spark, source, params: ReportParams | None = None, rate: De
     """The employee reconciliation summary with a commission on matched net sales."""
     p = _window_params(params, kw, COMMISSION_WINDOW)
     out = employee_summary_frame(load_tables(spark, source), p, dedupe_external).withColumn(
-        "matched_commission", F.col("matched_amount") * F.lit(Decimal(rate)).cast("decimal(3,2)")
+        "matched_commission", F.col("matched_amount") * F.lit(Decimal(rate))
     )
     return conform(
         out,
@@ -231,7 +231,7 @@ UNMATCHED_WINDOW = (_dt.date(2026, 1, 1), _dt.date(2026, 1, 31))
 
 
 def _references(t: Tables) -> DataFrame:
-    """Distinct non-null references of all current bills."""
+    """The non-null references of all current bills, one row per bill."""
     return (
         with_reference(bills_current(t))
         .where(F.col("first_6_chars").isNotNull())
@@ -244,7 +244,7 @@ def unmatched_app_orders(spark, source, start=UNMATCHED_WINDOW[0], end=UNMATCHED
     t = load_tables(spark, source)
     p = ReportParams(start=start, end=end, shop_ids=None)
     orders = in_window(t.app_orders, "created_at", p)
-    out = orders.join(_references(t), "external_order_id", "left_anti")
+    out = orders.join(_references(t).distinct(), "external_order_id", "left_anti")
     return conform(out, "id BIGINT, external_order_id STRING, created_at TIMESTAMP_NTZ, is_processed INT")
 
 
@@ -275,7 +275,7 @@ def month_bounds(month: str) -> tuple[_dt.datetime, _dt.datetime]:
 def month_bills(t: Tables, month: str) -> DataFrame:
     """Current bills with a sale date in the 'YYYY-MM' month."""
     lo, hi = month_bounds(month)
-    df = bills_current(t).where((F.col("sale_date") >= ts_literal(lo)) & (F.col("sale_date") < ts_literal(hi)))
+    df = bills_where(t, (F.col("sale_date") >= ts_literal(lo)) & (F.col("sale_date") < ts_literal(hi)))
     if "sale_month" in df.columns:
         df = df.where(F.col("sale_month") == F.lit(lo.date()))
     return df

@@ -30,6 +30,7 @@ class Tables:
         self.folder = folder.rstrip("/") if folder else None
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._supplied = frozenset(self._frames)
         # True when ``bills`` is already the curated current-bill table (the
         # output of the bill ingest): reports then skip the version selection
         # and its shuffle, and month partitions prune the window.
@@ -50,6 +51,12 @@ class Tables:
 
     __getitem__ = table
 
+    def stored(self, name: str) -> DataFrame:
+        """The table with the columns and types it has, not those declared."""
+        if name in self._supplied:
+            return self._frames[name]
+        return self.spark.read.format(self.fmt).load(self.path(name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.operators.shape import conform
 from tillpoint.plans.ingest import merge_bill_versions
-from tillpoint.sources.schemas import BILLS
+from tillpoint.sources.schemas import BILL_KEY, BILLS
 from tillpoint.sources.snapshots import SnapshotTable
 from tillpoint.sources.tables import Tables
 from tillpoint.streaming.common import StreamJob, job_root, read_or_empty, stream_table
@@ -101,9 +101,12 @@ def hourly_shop_sales_job(spark, source, files_per_batch: int | None = 1, latene
             .parquet(late_path)
         )
         fresh = conform(rows.where(F.col("on_time")), BILLS)
-        merged = merge_bill_versions(read_or_empty(state, spark, BILLS), fresh)
+        before = read_or_empty(state, spark, BILLS)
+        merged = merge_bill_versions(before, fresh)
         version = state.commit(conform(merged, BILLS))
-        touched = rows.where(F.col("on_time")).select("shop_id", "hour_start").distinct()
+        # a correction can move a bill: the hour it leaves changes too
+        replaced = before.join(fresh.select(*BILL_KEY), list(BILL_KEY), "left_semi").select("shop_id", hour_of().alias("hour_start"))
+        touched = rows.where(F.col("on_time")).select("shop_id", "hour_start").union(replaced).distinct()
         recomputed = hourly_totals(
             state.read(version).withColumn("hour_start", hour_of()).join(touched, ["shop_id", "hour_start"], "left_semi")
         )

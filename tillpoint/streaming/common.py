@@ -15,13 +15,14 @@ from tillpoint.sources.snapshots import SnapshotTable
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table's files as a stream: every ``<table>*.parquet`` file in
-    ``folder``, read with the declared schema; new files are picked up as
-    they land."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A table's files as a stream: ``<table>.parquet`` and numbered ones such
+    as ``<table>-001.parquet`` in ``folder``, each a file or a folder of part
+    files, read with the declared schema; new files are picked up as they
+    land."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,-[0-9]*}}.parquet")
 
 
 def job_root(spark: SparkSession, folder: str, job: str) -> str:
