@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from bisect import bisect_right, insort
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,19 +82,40 @@ class Sequences:
         return len(self.members), -sum(self.fill(m) ** 2 for m in self.members)
 
 
+def exchange(groups: list[list[int]], loose: list[int], lengths: list[int], capacity: int) -> list[int]:
+    """Swaps a piece of each sequence for the loose one that fills it best; returns what is loose then."""
+    loose = sorted((lengths[i], i) for i in loose)
+    for members in groups:
+        room, best = capacity - sum(lengths[i] for i in members), None
+        for place, piece in enumerate(members if room and loose else ()):
+            at = bisect_right(loose, (lengths[piece] + room, len(lengths))) - 1
+            gain = loose[at][0] - lengths[piece] if at >= 0 else 0
+            if gain > (best[0] if best else 0):
+                best = gain, place, at
+        if best:
+            _, place, at = best
+            _, piece = loose.pop(at)
+            insort(loose, (lengths[members[place]], members[place]))
+            members[place] = piece
+    return [i for _, i in loose]
+
+
 def crossover(one: Sequences, other: Sequences, chance: random.Random) -> Sequences:
-    """A child of ``other`` with about half of the well-filled sequences of ``one``."""
+    """A child of ``other`` with about half of the well-filled sequences of ``one``, and a few of the rest
+    taken apart."""
     fullest = sorted(one.members, key=one.fill, reverse=True)[:max(1, len(one.members) * 3 // 4)]
-    injected = [m for m in fullest if chance.random() < 0.5]
-    taken = {i for m in injected for i in m}
-    child, displaced = Sequences(one.lengths, one.capacity), []
-    for members in injected:
-        child.add(list(members))
+    groups = [list(m) for m in fullest if chance.random() < 0.5]
+    taken, displaced = {i for m in groups for i in m}, []
     for members in other.members:
-        if taken.isdisjoint(members):
-            child.add(list(members))
+        whole = other.fill(members) == other.capacity or chance.random() < 0.8
+        if whole and taken.isdisjoint(members):
+            groups.append(list(members))
         else:
             displaced += [i for i in members if i not in taken]
+    displaced = exchange(groups, displaced, one.lengths, one.capacity)
+    child = Sequences(one.lengths, one.capacity)
+    for members in groups:
+        child.add(members)
     return child.best_fit(displaced)
 
 

@@ -111,6 +111,8 @@ class BenchmarkSuffixes:
     def _longest(self, suffix: np.ndarray, place: np.ndarray, text_of: np.ndarray):
         """(text, (words, first place, item)) of the longest verbatim match in each matched text:
         windows of one item that follow each other in both texts are one match."""
+        if not len(suffix):
+            return
         shift = place - self.offsets[suffix]
         order = np.lexsort((place, shift, self.owners[suffix]))
         suffix, place, shift, text_of = suffix[order], place[order], shift[order], text_of[order]
