@@ -103,7 +103,7 @@ def test_near_duplicates_against_all_pairs(spark, size, percent):
     found = minmax_dedup.near_duplicates(docs(spark, rows), size, percent)
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()), key=str) == expected
     kept = minmax_dedup.keep_one_per_group(docs(spark, rows + rows[:3]), size, percent)
-    assert kept.count() == len({r for r, s in zip(root, sets) if s}) + sum(not s for s in sets)
+    assert kept.count() == len({r for r, s in zip(root, sets) if s}) + len({row for row, s in zip(rows, sets) if not s})
 
 
 def test_components_of_a_long_chain(spark):

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.llm.components import connected_components
@@ -140,10 +140,10 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
         "bucket", "blocks", "set_key").checkpoint()
 
     sources = candidates.select("set_key").distinct().join(classes.select("set_key", "source"), "set_key").select(
-        "set_key", F.col("source.doc_id").alias("source_id"), F.col("source.text_key").alias("source_key"))
-    texts = docs.select("doc_id", "text", text_key().alias("text_key"))
+        "set_key", "source.row_key")
+    texts = docs.select("text", row_key().alias("row_key"))
     shingles = per_text("shingles binary", lambda text: (shingle_set(text, size).tobytes(),))
-    sets = (texts.join(sources, F.col("doc_id").eqNullSafe(F.col("source_id")) & (F.col("text_key") == F.col("source_key")))
+    sets = (texts.join(sources, "row_key")
             .select("set_key", shingles("text").alias("found")).select("set_key", "found.shingles")
             .dropDuplicates(["set_key"]))
 
@@ -155,13 +155,14 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
             .groupBy("bucket", "low", "high").applyInArrow(_compare_bucket(percent), "a binary, b binary"))
 
 
-def text_key():
-    """The digest by which a row's text is found again; null for a missing text."""
-    return F.unhex(F.md5(F.col("text").cast("binary")))
+def row_key() -> Column:
+    """The digest of a row's ``doc_id`` and ``text``, by which it is found again."""
+    known = [F.coalesce(F.col(name).cast("string"), F.lit("\0")) for name in ("doc_id", "text")]
+    return F.unhex(F.md5(F.concat_ws("\n", *known).cast("binary")))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_shingles``, ``component``, ``component_id`` and ``kept`` for every row
+    """``doc_id``, ``row_key``, ``n_shingles``, ``component``, ``component_id`` and ``kept`` for every row
     of ``docs`` (``doc_id``, ``text``).
 
     Texts are linked when their sets of ``size``-word shingles have at least ``percent`` % of their union in
@@ -170,11 +171,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     many rows have them.
     """
     work_root(docs.sparkSession)
-    rows = docs.select("doc_id", text_key().alias("text_key"), _sketch(size, band_count(percent))("text").alias("s"))
-    rows = rows.select("doc_id", "text_key", "s.*").checkpoint()
+    rows = docs.select("doc_id", row_key().alias("row_key"), _sketch(size, band_count(percent))("text").alias("s"))
+    rows = rows.select("doc_id", "row_key", "s.*").checkpoint()
     classes = rows.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"),
-        F.min(F.struct("doc_id", "text_key")).alias("source"), F.max("bands").alias("bands")).checkpoint()
+        F.min(F.struct("doc_id", "row_key")).alias("source"), F.max("bands").alias("bands")).checkpoint()
 
     components = connected_components(_links(docs, classes, size, percent)).withColumnRenamed("node", "set_key")
     linked = classes.select("set_key", "first_id").join(components, "set_key")
@@ -182,28 +183,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     linked = linked.join(smallest, "component").select("set_key", "component", "component_id")
     copied = classes.where("copies > 1").select("set_key", F.col("set_key").alias("component"), F.col("first_id").alias("component_id"))
     groups = copied.join(linked, "set_key", "left_anti").union(linked)
-    found = rows.select("doc_id", "text_key", "set_key", "n_shingles").join(groups, "set_key", "left")
+    found = rows.select("doc_id", "row_key", "set_key", "n_shingles").join(groups, "set_key", "left")
     return found.select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("component"),
+        "doc_id", "row_key", "n_shingles", F.coalesce("component", "set_key").alias("component"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, and of several such rows in one group a single
-    one."""
-    key = ["doc_id", "text_key"]
-    rows = near_duplicates(docs, size, percent).where("n_shingles > 0").checkpoint()
-    kept = rows.where("kept").groupBy("component").agg(F.min(F.struct(*key)).alias("stays"), F.count("*").alias("n"))
-    repeated = kept.where("n > 1")
-    surplus = rows.where("kept").join(repeated, "component").where(~F.struct(*key).eqNullSafe(F.col("stays")))
-    gone = rows.where("not kept").select(*key).union(surplus.select(*key)).distinct()
-    own = [F.col("own.doc_id").eqNullSafe(F.col("other.doc_id")), F.col("own.text_key") == F.col("other.text_key")]
-    left = docs.withColumn("text_key", text_key()).alias("own").join(gone.alias("other"), own, "left_anti")
-    again = repeated.select("stays.*").alias("other")
-    single = left.alias("own").join(again, own, "left_anti")
-    once = left.alias("own").join(again, own, "left_semi").dropDuplicates(key)
-    return single.union(once).select(docs.columns)
+    one. Rows that repeat both id and text count once, also without words."""
+    rows = near_duplicates(docs, size, percent).select("row_key", "component", "n_shingles", "kept").checkpoint()
+    kept = rows.where("kept and n_shingles > 0")
+    stays = kept.groupBy("component").agg(F.min("row_key").alias("stays"), F.max("row_key").alias("last"))
+    surplus = kept.join(stays.where("stays != last"), "component").where("row_key != stays")
+    gone = rows.where("not kept").select("row_key").union(surplus.select("row_key"))
+    # both steps need the rows of a key together, so the texts are shuffled once
+    single = docs.withColumn("_key", row_key()).dropDuplicates(["_key"])
+    return single.join(gone.select(F.col("row_key").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
