@@ -75,7 +75,7 @@ def _count_grams(batches):
     """Sums over one partition: (language, bucket, count), with bucket -1 for the texts."""
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+        for lang, text in ((lang.as_py(), text.as_py()) for lang, text in zip(*batch.columns)):
             counts = sums.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
             counts[0] += 1
             grams = gram_buckets(text)

@@ -1,6 +1,6 @@
 """Benchmark decontamination with suffix arrays over the training text.
 
-Each Arrow batch of documents is one shard: its words become numbers of the benchmark's vocabulary, and
+Each slice of a batch of documents is one shard: its words become numbers of the benchmark's vocabulary, and
 the positions at which a benchmark passage can begin are sorted by the words that follow. Every suffix
 of the benchmark's items is then found by binary search, which gives all its places in the shard.
 """

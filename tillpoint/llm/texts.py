@@ -23,20 +23,26 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
+#: Texts that are Python objects at one time; a worker's memory does not depend on Spark's batch size.
+SLICE = 500
+
+
 def per_batch(schema: str, measure: Callable[[list[bytes | None]], Sequence[Sequence]]):
-    """A column function that hands the texts of one Arrow batch to ``measure`` as UTF-8 bytes
-    and returns its columns as one struct of the given schema.
+    """A column function that hands up to ``SLICE`` texts at a time to ``measure`` as UTF-8 bytes and
+    returns its columns as one struct of the given schema.
 
-    Spark bounds a batch in rows and bytes, and keeps the other columns of the row outside Python.
+    Spark keeps the other columns of the row outside Python.
     """
     kind = StructType.fromDDL(schema)
 
     @arrow_udf(kind)
     def measured(text: pa.Array) -> pa.Array:
-        columns = measure(text.cast(pa.binary()).to_pylist())
-        fields = [pa.field(f.name, to_arrow_type(f.dataType)) for f in kind]
-        return pa.StructArray.from_arrays(
-            [pa.array(values, f.type) for values, f in zip(columns, fields, strict=True)], fields=fields)
+        fields, parts = [pa.field(f.name, to_arrow_type(f.dataType)) for f in kind], []
+        for at in range(0, max(len(text), 1), SLICE):
+            columns = measure(text.slice(at, SLICE).cast(pa.binary()).to_pylist())
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(values, f.type) for values, f in zip(columns, fields, strict=True)], fields=fields))
+        return pa.concat_arrays(parts)
 
     return measured
 

@@ -10,7 +10,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words, and parts of words, kept per worker process.
-CACHED = 150_000
+CACHED = 120_000
 
 
 class _Filled(dict):
