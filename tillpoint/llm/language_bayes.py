@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm.texts import per_text
+from tillpoint.llm.texts import bound_batches, per_text
 
 BUCKETS = 1 << 14
 ORDERS = (1, 2, 3)
@@ -94,6 +94,7 @@ def train(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     Only sums by language and bucket reach the driver. Without labelled rows the model knows no
     language and answers ``und``.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.select("lang", "text").dropna()
     sums = rows.mapInArrow(_count_grams, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(
         F.sum("n").alias("n"))

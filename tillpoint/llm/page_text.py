@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.texts import per_text
+from tillpoint.llm.texts import bound_batches, per_text
 
 #: Elements that run on inside a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp "
@@ -202,6 +202,7 @@ def _count(batches):
 
 def train(labelled: DataFrame) -> PageModel:
     """The model of all labelled pages: ``html``, and ``text`` with the main text of that page."""
+    bound_batches(labelled.sparkSession)
     sums = (labelled.select("html", "text").dropna().mapInArrow(_count, "kind int, place int, label int, n long")
             .groupBy("kind", "place", "label").agg(F.sum("n").alias("n")).collect())  # at most 2 * FEATURES + 4 rows
     counts, pairs = np.full((FEATURES, 2), 0.5), np.ones((2, 2))

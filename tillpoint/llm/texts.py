@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -27,6 +28,17 @@ def plain_words(text: bytes) -> list[bytes]:
 SLICE = 500
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """From now on the session sends at most ``SLICE`` rows at a time to Python workers.
+
+    Spark's own limit of 10,000 rows holds every text of a batch several times, in the executor and in the
+    worker. A smaller limit stays as it is.
+    """
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(limit)) <= SLICE:
+        spark.conf.set(limit, SLICE)
+
+
 def per_batch(schema: str, measure: Callable[[list[bytes | None]], Sequence[Sequence]]):
     """A column function that hands up to ``SLICE`` texts at a time to ``measure`` as UTF-8 bytes and
     returns its columns as one struct of the given schema.
@@ -34,6 +46,7 @@ def per_batch(schema: str, measure: Callable[[list[bytes | None]], Sequence[Sequ
     Spark keeps the other columns of the row outside Python.
     """
     kind = StructType.fromDDL(schema)
+    bound_batches(SparkSession.active())
 
     @arrow_udf(kind)
     def measured(text: pa.Array) -> pa.Array:
