@@ -11,6 +11,9 @@ from tokenizers import Tokenizer
 
 #: Words, and parts of words, kept per worker process.
 CACHED = 120_000
+#: Characters by which byte-level tokenizers write the bytes that are not printable in Latin-1.
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 class _Filled(dict):
@@ -42,6 +45,7 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         form = json.loads(self.tokenizer.to_str())
         self.special = [token["content"].encode() for token in form["added_tokens"]]
         parts = (form["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -53,6 +57,7 @@ class WordTokens:
                         if by_word else None)
         steps = (form["normalizer"] or {}).get("normalizers", [])
         self.lowers_ascii = [step["type"] for step in steps] == ["NFC", "Replace", "Lowercase"]
+        self.keeps_letters = by_word and self.pattern.findall(LETTERS) == [LETTERS]
         self.words, self.parts = _Filled(self._word), _Filled(self._part)
 
     def ids(self, text: bytes) -> bytes:
@@ -64,14 +69,16 @@ class WordTokens:
     def _word(self, word: bytes) -> bytes:
         if self.lowers_ascii and word.isascii():
             text = word.lower().decode()
+            if self.keeps_letters and word.isalpha():
+                return self.parts[text]
         else:
             text = word.decode()
             text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
         return b"".join(map(self.parts.__getitem__, self.pattern.findall(text)))
 
     def _part(self, part: str) -> bytes:
-        own = part if part.isascii() and part.isprintable() else self.tokenizer.pre_tokenizer.pre_tokenize_str(part)[0][0]
-        return _packed([token.id for token in self.tokenizer.model.tokenize(own)])
+        own = part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return _packed([token.id for token in self.model.tokenize(own)])
 
 
 def _packed(ids: list[int]) -> bytes:
