@@ -54,6 +54,19 @@ def test_compression_rejects_repetition_and_noise_and_keeps_prose(spark):
     assert kept.columns == docs(spark, rows).columns
 
 
+def test_compression_limits_do_not_depend_on_the_number_of_good_texts(spark):
+    sizes = [20, 60, 150, 400, 900, 2500]
+    good = [(i, " ".join(prose(i, sizes[i % 6]))) for i in range(600)]
+    # made-up texts in which every fifth, or every second, stretch of prose comes again
+    again = [(1000 + i, " ".join(prose(i, n) + prose(i, n)[:n * share // 100]))
+             for i, (n, share) in enumerate([(400, 25), (900, 25), (2500, 25), (6000, 25), (400, 100), (6000, 100)])]
+    fresh = [(2000 + i, " ".join(prose(5000 + i, n))) for i, n in enumerate([20, 150, 900, 2500, 6000])]
+    for n_good in (60, 600):
+        labels = spark.createDataFrame([(i, 1) for i in range(n_good)], "doc_id long, quality int")
+        kept = compression_quality.keep_good(docs(spark, good[:n_good] + again + fresh), labels, min_words=1)
+        assert {r.doc_id for r in kept.where("doc_id >= 1000").collect()} == {i for i, _ in fresh}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     # two made-up languages with their own letters
     rows = [(i, " ".join(random.Random(i).choices(("kala", "moku", "telo") if i % 2 else ("strz", "grub", "wicz"), k=12)),

@@ -2,14 +2,15 @@
 
 Repetitive text compresses far better than prose of its length, random text far worse. Ratios are
 taken over the whole text and over its full chunks of ``CHUNK`` bytes, and each is compared with the
-limits for its length. The limits come from texts known to be good (``fit_limits``); lengths with too
-few of those keep ``DEFAULT_LIMITS``, which only catch clear cases.
+limits for its length. The limits follow one smooth curve over all lengths, fitted to texts known to be
+good (``fit_limits``).
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import count
 
@@ -23,8 +24,15 @@ from tillpoint.session import work_root
 
 CHUNK = 4096
 SYMBOLS = "#*$%&|<>"
-#: Longest text in bytes, smallest and largest ratio of bytes to compressed bytes.
-DEFAULT_LIMITS = ((128, 0.6, 2.5), (512, 1.0, 3.5), (4096, 1.15, 5.0), (math.inf, 1.25, 8.0))
+#: Bytes that zstandard adds to what it cannot compress.
+FRAME = 9
+#: The logarithms of the ratio and of its variance are sums of these powers of the length in bytes plus ``SHIFT``.
+SHIFT, RATIO_POWERS, SPREAD_POWERS = 128, (0, -0.5, -1), (0, -0.5)
+#: What is expected of prose before any text is seen: the ratio's terms and its relative spread. It counts as
+#: ``USUAL_TEXTS`` texts at every power of two from 8 bytes to 1 MB.
+USUAL_RATIO, USUAL_SPREAD, USUAL_TEXTS = (0.95, -9.0, 10.0), 0.15, 0.1
+#: Relative error of the curve itself, which matters for texts longer than all good ones.
+CURVE_ERROR = 0.01
 
 COUNTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "bytes long, ratio double, chunk_ratios array<double>")
@@ -78,38 +86,63 @@ def text_counts(text: bytes | None) -> tuple:
     )
 
 
-def length_band(n_bytes: Column) -> Column:
-    """Half octaves of length."""
-    return F.floor(F.log2(F.greatest(n_bytes, F.lit(1))) * 2).cast("int")
+def _framed(n_bytes: Column, ratio: Column) -> Column:
+    """The logarithm of the ratio with the frame counted on both sides; about 0 for random bytes."""
+    return F.log(ratio) + F.log1p(F.lit(float(FRAME)) / n_bytes)
 
 
-def fit_limits(good: DataFrame, below: float = 6.0, above: float = 3.5,
-               least: int = 100) -> list[tuple[int, float, float]]:
-    """(band, smallest, largest ratio) from measured good texts: the mean less ``below`` and plus
-    ``above`` standard deviations, in each length band with at least ``least`` texts.
+@dataclass(frozen=True)
+class Limits:
+    """The usual ratio by text length, and how many standard deviations of its logarithm are allowed."""
 
-    The result has one entry per half octave of length, so a few dozen at any table size.
+    ratio: tuple[float, ...]
+    variance: tuple[float, ...]
+    below: float
+    above: float
+
+    def outside(self, n_bytes: Column, ratio: Column) -> Column:
+        """Whether a ratio leaves the limits for its length; false without a ratio."""
+        def curve(terms, powers):
+            return sum((t * F.pow(n_bytes + SHIFT, F.lit(float(p))) for t, p in zip(terms, powers)), F.lit(0.0))
+
+        spread = F.sqrt(F.exp(curve(self.variance, SPREAD_POWERS)) + CURVE_ERROR ** 2)
+        off = (_framed(n_bytes, ratio) - curve(self.ratio, RATIO_POWERS)) / spread
+        return F.coalesce((off < -self.below) | (off > self.above), F.lit(False))
+
+
+def fit_curves(length: np.ndarray, mean: np.ndarray, variance: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms of the ratio and of its variance, by maximum likelihood, from groups of ``n`` texts of about
+    one length with the mean and variance of their logarithmic ratios."""
+    usual = 2.0 ** np.arange(3, 21)
+    length = np.append(length, usual)[:, None] + SHIFT
+    x, z = length ** np.array(RATIO_POWERS, float), length ** np.array(SPREAD_POWERS, float)
+    mean = np.append(mean, x[-len(usual):] @ USUAL_RATIO)
+    variance = np.append(variance, np.full(len(usual), USUAL_SPREAD ** 2))
+    n = np.append(n, np.full(len(usual), USUAL_TEXTS))
+    spread = np.array([2 * math.log(USUAL_SPREAD), 0.0])
+    for _ in range(80):
+        weight = np.sqrt(n / np.exp(z @ spread))
+        ratio = np.linalg.lstsq(x * weight[:, None], mean * weight, rcond=None)[0]
+        square = variance + (mean - x @ ratio) ** 2
+        # Fisher scoring; a step changes no logarithm of a variance by more than 1
+        step = np.linalg.solve((z * n[:, None]).T @ z, z.T @ (n * (square / np.exp(z @ spread) - 1)))
+        spread = spread + step / max(1.0, np.abs(z @ step).max())
+    return ratio, spread
+
+
+def fit_limits(good: DataFrame, below: float = 6.0, above: float = 3.5) -> Limits:
+    """Limits from measured good texts: the usual ratio less ``below`` and plus ``above`` standard deviations.
+
+    Texts are first summed up by quarter octaves of length, so a few dozen rows are fitted at any table size.
     """
-    seen = good.where("ratio is not null").groupBy(length_band(F.col("bytes")).alias("band")).agg(
-        F.avg("ratio").alias("mean"), F.stddev("ratio").alias("spread"), F.count("*").alias("n"))
-    return [(r.band, r.mean - below * r.spread, r.mean + above * r.spread)
-            for r in seen.where(F.col("n") >= least).collect()]
-
-
-def outside(n_bytes: Column, ratio: Column, limits: list[tuple[int, float, float]]) -> Column:
-    """Whether a ratio leaves the limits for its length; false without a ratio."""
-    verdict = None
-    for longest, low, high in DEFAULT_LIMITS:
-        beyond = (ratio < low) | (ratio > high)
-        verdict = F.when(n_bytes <= longest, beyond) if verdict is None else verdict.when(n_bytes <= longest, beyond)
-    if limits:
-        fitted = F.create_map(*[F.lit(x) for band, low, high in limits for x in (band, [low, high])])
-        own = fitted[length_band(n_bytes)]
-        verdict = F.when(own.isNull(), verdict).otherwise((ratio < own[0]) | (ratio > own[1]))
-    return F.coalesce(verdict, F.lit(False))
-
-
-def judge(measured: DataFrame, limits: list[tuple[int, float, float]], min_words: int = 50,
+    framed = _framed(F.col("bytes"), F.col("ratio"))
+    seen = good.where("ratio is not null").groupBy(F.floor(F.log2("bytes") * 4)).agg(
+        F.avg("bytes"), F.avg(framed), F.var_pop(framed), F.count("*")).collect()
+    ratio, variance = fit_curves(*np.array([row[1:] for row in seen], float).reshape(-1, 4).T)
+    return Limits(tuple(ratio.tolist()), tuple(variance.tolist()), below, above)
+
+
+def judge(measured: DataFrame, limits: Limits, min_words: int = 50,
           max_repeat_percent: int = 50, chunk_share: float = 0.25) -> DataFrame:
     """Adds ``base_failed`` and ``kept`` to texts measured with ``COUNTS``.
 
@@ -117,13 +150,13 @@ def judge(measured: DataFrame, limits: list[tuple[int, float, float]], min_words
     repeated windows. A text is kept if it did not fail, its ratio is inside the limits, and at most
     ``chunk_share`` of its chunks leave theirs.
     """
-    odd_chunks = F.size(F.filter("chunk_ratios", lambda r: outside(F.lit(CHUNK), r, limits)))
+    odd_chunks = F.size(F.filter("chunk_ratios", lambda r: limits.outside(F.lit(CHUNK), r)))
     return measured.withColumn(
         "base_failed",
         (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
     ).withColumn(
         "kept",
-        ~F.col("base_failed") & ~outside(F.col("bytes"), F.col("ratio"), limits)
+        ~F.col("base_failed") & ~limits.outside(F.col("bytes"), F.col("ratio"))
         & (odd_chunks <= chunk_share * F.size("chunk_ratios")))
 
 
