@@ -187,6 +187,24 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
     assert best_fit_shards.shard_by_size(docs(spark, [])).count() == 0
 
 
+def test_large_groups_of_copies_leave_no_shard_empty(spark):
+    def loads(sizes):
+        found = Counter()
+        for size, at in zip(sizes, best_fit_shards.pack_into(sizes, 8)):
+            found[at] += size
+        return sorted(found.values())
+
+    assert loads([4000, 2000] + [1] * 6000) == [1000] * 6 + [2000, 4000]
+    assert loads([800] * 9) == [800] * 7 + [1600]
+    assert loads([5, 5, 5]) == [5, 5, 5]
+    rows = [(i, " ".join(prose(i, 40))) for i in range(1600)] + [(2000 + i, " ".join(prose(1, 40))) for i in range(800)]
+    sizes = Counter()
+    for r in best_fit_shards.shard_by_size(docs(spark, rows)).collect():
+        sizes[r.shard] += r["size"]
+    *others, largest = sorted(sizes.values())
+    assert len(others) == 7 and others[-1] < 1.02 * others[0] and largest > 3 * others[0]
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
 def test_packing_round_trip(spark):
     tokens = WordTokens(TOKENIZER)

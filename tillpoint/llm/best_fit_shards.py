@@ -8,6 +8,8 @@ that still takes them.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,10 +70,10 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> tuple[list[int], int
     return bins, used
 
 
-def pack_into(sizes: list[int], n_bins: int) -> list[int]:
+def _pack_level(sizes: list[int], n_bins: int) -> list[int]:
     """Best-fit-decreasing bins at the smallest capacity found that needs at most ``n_bins``."""
-    low = max(-(-sum(sizes) // n_bins), max(sizes, default=0), 1)
-    high = low + max(sizes, default=0)
+    low = max(-(-sum(sizes) // n_bins), max(sizes), 1)
+    high = low + max(sizes)
     while best_fit_decreasing(sizes, high)[1] > n_bins:
         high += max(sizes)
     while low < high:
@@ -83,6 +85,36 @@ def pack_into(sizes: list[int], n_bins: int) -> list[int]:
     return best_fit_decreasing(sizes, high)[0]
 
 
+def pack_into(sizes: list[int], n_bins: int) -> list[int]:
+    """The bin of each item, with bins as equal as the items allow.
+
+    An item above the fair share gets a bin of its own. Where items are so large that some must share a bin
+    above the fair share, the fullest bin is closed. The rest is packed anew into the bins that are left, at
+    a capacity for what is left.
+    """
+    bins, total = [0] * len(sizes), sum(sizes)
+    rest = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    for number in range(n_bins):
+        if not rest:
+            break
+        fair = total / (n_bins - number)
+        closed = {rest[0]}
+        if sizes[rest[0]] <= fair:
+            level, loads = _pack_level([sizes[i] for i in rest], n_bins - number), Counter()
+            for item, at in zip(rest, level):
+                bins[item] = number + at
+                loads[at] += sizes[item]
+            fullest, load = loads.most_common(1)[0]
+            if load <= 1.01 * fair + 1:
+                break
+            closed = {item for item, at in zip(rest, level) if at == fullest}
+        for item in closed:
+            bins[item] = number
+            total -= sizes[item]
+        rest = [item for item in rest if item not in closed]
+    return bins
+
+
 def _text_key(text: Column) -> Column:
     return F.coalesce(F.unhex(F.md5(text.cast("binary"))), F.lit(b""))
 
@@ -91,8 +123,9 @@ def shard_by_size(docs: DataFrame, n_shards: int = 8) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for every row of ``docs``
     (``doc_id``, ``text``).
 
-    The size is the text's UTF-8 bytes plus one. Shards are nearly equal in size as long as no group of
-    equal texts exceeds a shard; missing texts are one group. ``slot`` counts a shard's rows from 0.
+    The size is the text's UTF-8 bytes plus one. Shards are nearly equal in size; a group of equal texts
+    above the fair share has a shard of its own, and the others are equal among themselves. Missing texts
+    are one group. ``slot`` counts a shard's rows from 0.
     """
     work_root(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
