@@ -150,6 +150,16 @@ def test_contamination_against_plain_search(spark, monkeypatch):
         assert {r.doc_id: (r.longest_match, r.longest_start) for r in found}[10] == (20, 40)
 
 
+def test_a_large_benchmark_is_searched_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(suffix_decontamination, "BLOCK_BYTES", 300)
+    benchmark = spark.createDataFrame([(i, " ".join(prose(i, 20))) for i in range(12)], "item_id long, text string")
+    rows = [(i, " ".join(prose(100 + i, 30) + prose(i, 20) + prose(11 - i, 20))) for i in range(12)] * 2
+    found = suffix_decontamination.find_contamination(docs(spark, rows), benchmark)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(set(re.findall(r"measured\(text#\d+\)#\d+", plan))) == 1  # the other blocks are done with
+    assert sorted((r.doc_id, r.n_hit, len(r["items"])) for r in found.collect()) == sorted((i, 40, 2) for i, _ in rows)
+
+
 def test_license_rules():
     scan = license_rules.scan
     assert len(license_rules.rules()) > 200

@@ -8,6 +8,7 @@ of the benchmark's items is then found by binary search, which gives all its pla
 from __future__ import annotations
 
 import math
+from functools import cached_property, reduce
 from itertools import repeat
 
 import numpy as np
@@ -15,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.llm.texts import per_batch, plain_words
+from tillpoint.session import work_root
 
 WINDOW = 13
-#: Benchmark text that one pass over the documents takes along to every task.
-BLOCK_BYTES = 16_000_000
+#: Benchmark text that one pass over the documents takes along to every task; a byte takes about 20 there.
+BLOCK_BYTES = 8_000_000
 
 MATCHES = ("n_words long, hits array<struct<first:long,beyond:long>>, items array<string>, "
            "longest_match long, longest_start long, longest_item string")
@@ -33,30 +35,38 @@ class BenchmarkSuffixes:
     def __init__(self, items: list[tuple[str, bytes]], window: int = WINDOW):
         self.window = window
         self.numbers: dict[bytes, int] = {}
-        rows, lengths, owners, offsets = [], [], [], []
+        rows, lengths, owners, offsets = [np.empty((0, window), np.uint32)], [], [], []
         self.items = sorted({item for item, _ in items})
         place = {item: i for i, item in enumerate(self.items)}
         for item, text in items:
             ids = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in plain_words(text)]
-            for at in range(max(len(ids) - window, 0) + 1 if ids else 0):
-                part = ids[at:at + window]
-                rows.append(part + [0] * (window - len(part)))
-                lengths.append(len(part))
-                owners.append(place[item])
-                offsets.append(at)
-        self.rows = np.array(rows, np.int64).reshape(-1, window)
+            if not ids:
+                continue
+            padded = np.array(ids + [0] * (window - len(ids)), np.uint32)
+            rows.append(np.lib.stride_tricks.sliding_window_view(padded, window))
+            lengths += [min(len(ids), window)] * len(rows[-1])
+            owners += [place[item]] * len(rows[-1])
+            offsets += range(len(rows[-1]))
+        self.rows = np.concatenate(rows)
         self.lengths, self.owners, self.offsets = (np.array(x, np.int64) for x in (lengths, owners, offsets))
         self.starts = np.unique(self._pairs(self.rows[:, 0], self.rows[:, 1]))
         self.lone = np.unique(self.rows[self.lengths == 1, 0])
 
     def _pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return first * (len(self.numbers) + 1) + second
+        return first.astype(np.int64) * (len(self.numbers) + 1) + second
 
     @staticmethod
     def _keys(rows: np.ndarray) -> np.ndarray:
         """Rows as byte strings whose order is that of the numbers."""
         return np.ascontiguousarray(rows, ">u4").view(f"S{4 * rows.shape[1]}").ravel()
 
+    @cached_property
+    def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """The smallest and largest key that begins with each suffix; made once in a task, not sent to it."""
+        beyond = self.rows.copy()
+        beyond[np.arange(self.window) >= self.lengths[:, None]] = 0xFFFFFFFF
+        return self._keys(self.rows), self._keys(beyond)
+
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(suffix, position) of every occurrence among the word numbers of a shard, in which 0 stands
         for any word that no item has."""
@@ -68,10 +78,9 @@ class BenchmarkSuffixes:
         keys = self._keys(padded[places[:, None] + np.arange(self.window)])
         order = np.argsort(keys, kind="stable")
         suffix_array, keys = places[order], keys[order]
-        beyond = self.rows.copy()
-        beyond[np.arange(self.window) >= self.lengths[:, None]] = 0xFFFFFFFF
-        low = np.searchsorted(keys, self._keys(self.rows), "left")
-        high = np.searchsorted(keys, self._keys(beyond), "right")
+        smallest, largest = self._bounds
+        low = np.searchsorted(keys, smallest, "left")
+        high = np.searchsorted(keys, largest, "right")
         times = high - low
         suffix = np.repeat(np.arange(len(self.rows)), times)
         nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
@@ -128,13 +137,13 @@ class BenchmarkSuffixes:
 
 
 def _blocks(benchmark: DataFrame, window: int):
-    """The benchmark in blocks of bounded size, each collected when its turn comes."""
+    """The benchmark in blocks of bounded size, each collected when its turn comes, and whether it is the last."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) if blocks > 1 else items
-        yield BenchmarkSuffixes([(row.item, row.text.encode()) for row in part.collect()], window)
+        yield BenchmarkSuffixes([(row.item, row.text.encode()) for row in part.collect()], window), block == blocks - 1
 
 
 def _union_length(hits: Column) -> Column:
@@ -155,19 +164,30 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     A word is hit if it lies inside an occurrence of ``window`` consecutive words of an item, or of the
     whole of a shorter item. A document is contaminated when at least ``least_percent`` of its words are
     hit. Missing texts have no words; items without id or text are left out; columns of ``docs`` with
-    these names are replaced. A benchmark beyond ``BLOCK_BYTES`` takes one pass per block.
+    these names are replaced. A benchmark beyond ``BLOCK_BYTES`` takes one pass per block; the matches of
+    each are written, by digest of the text, before the next one starts.
     """
-    out = docs
-    passes = []
-    for i, suffixes in enumerate(_blocks(benchmark, window)):
-        passes.append(f"_match{i}")
-        out = out.withColumn(passes[-1], per_batch(MATCHES, suffixes.match)("text"))
-    best = F.greatest(*[F.struct(*[F.col(f"{p}.{c}") for c in ("longest_match", "longest_start", "longest_item")])
-                        for p in passes]) if len(passes) > 1 else F.col(passes[0])
+    text_key = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    out, earlier = docs, []
+    for suffixes, last in _blocks(benchmark, window):
+        match = per_batch(MATCHES, suffixes.match)("text").alias("match")
+        if last:
+            out = out.select("*", match.alias("_last"))
+        else:  # a checkpoint ends the pass, so that no task ever holds two blocks
+            work_root(docs.sparkSession)
+            earlier.append(docs.select(text_key.alias("_key"), match).where(F.size("match.items") > 0)
+                           .groupBy("_key").agg(F.first("match").alias("match")).checkpoint())
+    passes = F.array("_last")
+    if earlier:
+        together = reduce(DataFrame.union, earlier).groupBy("_key").agg(F.collect_list("match").alias("_earlier"))
+        out = out.withColumn("_key", text_key).join(together, "_key", "left")
+        passes = F.concat(passes, F.coalesce("_earlier", F.array().cast(together.schema["_earlier"].dataType)))
+    best = F.array_max(F.transform(passes, lambda p: F.struct(
+        *[p[c].alias(c) for c in ("longest_match", "longest_start", "longest_item")])))
     found = {
-        "n_words": F.col(f"{passes[0]}.n_words"),
-        "n_hit": _union_length(F.concat(*[F.col(f"{p}.hits") for p in passes])),
-        "items": F.array_sort(F.array_distinct(F.concat(*[F.col(f"{p}.items") for p in passes]))),
+        "n_words": F.col("_last.n_words"),
+        "n_hit": _union_length(F.flatten(F.transform(passes, lambda p: p["hits"]))),
+        "items": F.array_sort(F.array_distinct(F.flatten(F.transform(passes, lambda p: p["items"])))),
         "longest_match": best["longest_match"],
         "longest_start": best["longest_start"],
         "longest_item": best["longest_item"],
