@@ -169,6 +169,28 @@ def test_license_rules():
     assert scan(None) == scan(b"") == (0, 0, None, None, "", "", 0.0)
 
 
+def test_licenses_are_known_by_identifier_and_by_text():
+    labels = lambda text: license_rules.scan(text.encode())[5]
+    marked = {"MIT": "mit", "ISC": "isc", "MPL-2.0": "mpl-2", "EPL-2.0": "epl-2", "Zlib": "zlib", "BSL-1.0": "boost-1",
+              "(MIT OR Apache-2.0)": "apache-2,mit", "GPL-2.0-or-later WITH Classpath-exception-2.0": "gpl-2"}
+    for name, label in marked.items():
+        assert labels(f"// SPDX-License-Identifier: {name}\nimport python 2.0") == label
+    for name in license_rules.LICENSE_IDS:
+        assert license_rules.scan(f"SPDX-License-Identifier: {name}".encode())[6] == 1.0, name
+    assert labels("MPL-2.0") == "mpl-2" and labels("er kam mit python 2.0 und ruby") == ""
+    clauses = """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution."""
+    assert labels(clauses + " THIS SOFTWARE IS PROVIDED BY") == "bsd-2-clause"
+    assert labels(clauses + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used
+        to endorse or promote products""") == "bsd-3-clause"
+    assert labels("""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal""") == "mit"
+    assert labels("""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""") == "isc"
+    assert labels("Altered source versions must be plainly marked as such, and must not be misrepresented as being "
+                  "the original software.") == "zlib"
+
+
 def test_best_fit_bins_against_a_plain_search():
     for seed in range(200):
         chance = random.Random(seed)
