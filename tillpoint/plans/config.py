@@ -124,6 +124,14 @@ def active_branches(spark, source) -> DataFrame:
     return conform(out, "shop_id BIGINT, branch_name STRING, monthly_target DECIMAL(18,2)")
 
 
+def target_categories(spark, source) -> DataFrame:
+    """Active target categories, as offered when targets are set."""
+    t = load_tables(spark, source)
+    out = t.target_sheet.where("kind = 'category' and is_active and category_id is not null").select(
+        "category_id", "category_name").distinct()
+    return conform(out, "category_id BIGINT, category_name STRING")
+
+
 def shop_employees(spark, source, shop_id: int = 2) -> DataFrame:
     """Employees of one shop as offered for target setting."""
     t = load_tables(spark, source)
