@@ -169,22 +169,11 @@ def merge_bill_versions(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(current_bills(contested))
 
 
-def upsert_bill_corrections(spark, source, existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of new and corrected bill rows into an existing current
-    bill table (see :func:`merge_bill_versions`) and commit the result as a
-    new version of the merged bill table of ``source``; returns the committed
-    rows. Applying the same batch again gives the same table."""
-    t = load_tables(spark, source)
-    merged = conform(merge_bill_versions(conform(existing, BILLS), conform(batch, BILLS)), BILLS)
-    return conform(_write(spark, t, "bills_merged", merged), BILLS)
-
-
 __all__ = [
     "ingest_bills",
     "ingest_bill_lines",
     "ingest_app_orders",
     "ingest_stock_moves",
-    "upsert_bill_corrections",
     "curate_bills",
     "flag_app_orders",
     "merge_bill_versions",

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.operators.shape import conform
-from tillpoint.plans.ingest import merge_bill_versions
-from tillpoint.sources.schemas import BILL_KEY, BILLS
-from tillpoint.sources.snapshots import SnapshotTable
+from tillpoint.plans.upkeep import stage_bills, stage_totals, total_changes
+from tillpoint.sources.parts import PartedTables
+from tillpoint.sources.schemas import BILLS
 from tillpoint.sources.tables import Tables
-from tillpoint.streaming.common import StreamJob, job_root, read_or_empty, stream_table
+from tillpoint.streaming.common import StreamJob, job_root, stream_table
 
 
 def _folder(source) -> str:
@@ -21,17 +21,16 @@ def bills_current_job(spark, source, files_per_batch: int | None = 1, root: str
     """The current-bill streaming job (see :func:`stream_bills_current`)."""
     folder = _folder(source)
     root = root or job_root(spark, folder, "bills_current")
-    table = SnapshotTable(spark, f"{root}/table")
+    store = PartedTables(spark, f"{root}/tables")
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        current = read_or_empty(table, spark, BILLS)
-        table.commit(conform(merge_bill_versions(current, conform(batch, BILLS)), BILLS))
+        store.commit(stage_bills(store, "bills", batch)[0])
 
     return StreamJob(
         stream_table(spark, folder, "bills", files_per_batch),
         f"{root}/checkpoint",
         upsert_batch,
-        lambda: conform(read_or_empty(table, spark, BILLS), BILLS),
+        lambda: store.read("bills", BILLS),
     )
 
 
@@ -39,8 +38,8 @@ def stream_bills_current(spark, source, files_per_batch: int | None = 1, root: s
     """Keep the current bill table from the stream of synced bill rows.
 
     Each micro-batch is merged into the table (latest ``synced_at`` wins,
-    ties to the larger net amount, exact repeats once) and committed as a
-    new snapshot version. Late rows are merged like any other. Returns the
+    ties to the larger net amount, exact repeats once); only the parts of the
+    table that hold a bill of the batch are rewritten. Late rows are merged like any other. Returns the
     table after all available input is processed; ``bills_current_job(...)
     .start(interval)`` keeps the job running instead.
     """
@@ -71,22 +70,12 @@ def hour_of(col: str = "sale_date"):
     return F.window(col, "1 hour").getField("start")
 
 
-def hourly_totals(bills: DataFrame) -> DataFrame:
-    """Bills and net sales per shop and hour of sale."""
-    out = bills.groupBy("shop_id", hour_of().alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("bill_count"),
-        F.coalesce(F.sum("net_amount"), F.lit(0).cast("decimal(28,2)")).alias("net_total"),
-    )
-    return conform(out, HOURLY)
-
-
 def hourly_shop_sales_job(spark, source, files_per_batch: int | None = 1, lateness: str = LATENESS,
                           root: str | None = None) -> StreamJob:
     """The hourly shop sales streaming job (see :func:`stream_hourly_shop_sales`)."""
     folder = _folder(source)
     root = root or job_root(spark, folder, "hourly_shop_sales")
-    state = SnapshotTable(spark, f"{root}/on_time_bills")
-    hourly = SnapshotTable(spark, f"{root}/hourly")
+    store = PartedTables(spark, f"{root}/tables")
     late_path = f"{root}/late_rows"
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -100,24 +89,16 @@ def hourly_shop_sales_job(spark, source, files_per_batch: int | None = 1, latene
             .partitionBy("batch_id")
             .parquet(late_path)
         )
-        fresh = conform(rows.where(F.col("on_time")), BILLS)
-        before = read_or_empty(state, spark, BILLS)
-        merged = merge_bill_versions(before, fresh)
-        version = state.commit(conform(merged, BILLS))
+        bills, before, after = stage_bills(store, "on_time_bills", rows.where(F.col("on_time")))
         # a correction can move a bill: the hour it leaves changes too
-        replaced = before.join(fresh.select(*BILL_KEY), list(BILL_KEY), "left_semi").select("shop_id", hour_of().alias("hour_start"))
-        touched = rows.where(F.col("on_time")).select("shop_id", "hour_start").union(replaced).distinct()
-        recomputed = hourly_totals(
-            state.read(version).withColumn("hour_start", hour_of()).join(touched, ["shop_id", "hour_start"], "left_semi")
-        )
-        kept = read_or_empty(hourly, spark, HOURLY).join(touched, ["shop_id", "hour_start"], "left_anti")
-        hourly.commit(kept.unionByName(recomputed))
+        changes = total_changes(before, after, hour_of()).checkpoint()
+        store.commit(bills, stage_totals(store, "hourly", HOURLY, changes))
 
     return StreamJob(
         stream_table(spark, folder, "bills", files_per_batch),
         f"{root}/checkpoint",
         update,
-        lambda: conform(read_or_empty(hourly, spark, HOURLY), HOURLY),
+        lambda: store.read("hourly", HOURLY),
     )
 
 
@@ -128,8 +109,8 @@ def stream_hourly_shop_sales(spark, source, files_per_batch: int | None = 1, lat
 
     Per micro-batch: late rows go to a side table (one partition per batch,
     overwritten on replay); on-time rows are merged into the on-time bill
-    state; the hours the batch touched are recomputed from that state and
-    replaced in the hourly table. Lateness is judged per row from its own
+    state, and the hourly table changes by what their bills counted for before
+    and count for now. Lateness is judged per row from its own
     ``synced_at``, so the result does not depend on batch boundaries.
     """
     return hourly_shop_sales_job(spark, source, files_per_batch, lateness, root).run_available()

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillpoint.session import work_root
 from tillpoint.sources.schemas import SCHEMAS
-from tillpoint.sources.snapshots import SnapshotTable
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,10 +61,3 @@ class StreamJob:
         if name:
             writer = writer.queryName(name)
         return writer.trigger(processingTime=interval).start()
-
-
-def read_or_empty(snap: SnapshotTable, spark: SparkSession, ddl: str) -> DataFrame:
-    """The latest committed version, or an empty frame of ``ddl`` before the first commit."""
-    if snap.latest() is None:
-        return spark.createDataFrame([], ddl)
-    return snap.read()

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.names import first_chars
 from tillpoint.operators.shape import conform
-from tillpoint.plans.ingest import merge_bill_versions
 from tillpoint.plans.reconcile import reference_join
+from tillpoint.plans.upkeep import BILL_PARTS, bill_part, distinct_parts, stage_bills
+from tillpoint.sources.parts import PartedTables
 from tillpoint.sources.schemas import APP_ORDERS, BILLS
-from tillpoint.sources.snapshots import SnapshotTable
 from tillpoint.sources.tables import Tables
-from tillpoint.streaming.common import StreamJob, job_root, read_or_empty, stream_table
+from tillpoint.streaming.common import StreamJob, job_root, stream_table
 
 MATCH = "sale_id BIGINT, shop_id BIGINT, invoice_no BIGINT, matched BOOLEAN, app_order_count BIGINT"
 KEY = ["sale_id", "shop_id", "invoice_no"]
@@ -51,9 +51,8 @@ def stream_app_order_matching(spark, source, files_per_batch: int | None = 1, ro
 def _matching(spark, source, files_per_batch, root) -> StreamJob:
     folder = source.folder if isinstance(source, Tables) else str(source)
     root = root or job_root(spark, folder, "app_order_matching")
-    bills_state = SnapshotTable(spark, f"{root}/bills")
-    orders_state = SnapshotTable(spark, f"{root}/orders")
-    result = SnapshotTable(spark, f"{root}/matches")
+    store = PartedTables(spark, f"{root}/tables")
+    order_part = F.pmod(F.xxhash64("external_order_id"), F.lit(BILL_PARTS)).cast("string")
 
     bill_cols = [c.split()[0] for c in BILLS.split(", ")]
     order_cols = [c.split()[0] for c in APP_ORDERS.split(", ")]
@@ -73,11 +72,12 @@ def _matching(spark, source, files_per_batch, root) -> StreamJob:
     def update(batch: DataFrame, batch_id: int) -> None:
         new_bills = conform(batch.where(F.col("kind") == "bill").select("bill.*"), BILLS)
         new_orders = conform(batch.where(F.col("kind") == "order").select("order.*"), APP_ORDERS)
-        merged = merge_bill_versions(read_or_empty(bills_state, spark, BILLS), new_bills)
-        bills_now = bills_state.read(bills_state.commit(conform(merged, BILLS)))
-        known = read_or_empty(orders_state, spark, APP_ORDERS)
-        added = new_orders.dropDuplicates(["id"]).join(known.select("id"), "id", "left_anti")
-        orders_now = orders_state.read(orders_state.commit(conform(known.unionByName(added), APP_ORDERS)))
+        parts = distinct_parts(new_orders, order_part)
+        known = store.read("orders", APP_ORDERS, parts)
+        added = new_orders.dropDuplicates(["id"]).join(known.select("id"), "id", "left_anti").select(known.columns)
+        orders = store.stage("orders", known.union(added).withColumn("part", order_part), APP_ORDERS, parts)
+        store.commit(stage_bills(store, "bills", new_bills)[0], orders)
+        bills_now, orders_now = store.read("bills", BILLS), store.read("orders", APP_ORDERS)
         arrived_ids = new_orders.select(F.col("external_order_id").alias("ref")).distinct()
         affected = (
             bills_now.withColumn("ref", first_chars("adjustment_comments", 6))
@@ -87,7 +87,8 @@ def _matching(spark, source, files_per_batch, root) -> StreamJob:
             .distinct()
         )
         fresh = match_bills(bills_now.join(affected, KEY, "left_semi"), orders_now)
-        kept = read_or_empty(result, spark, MATCH).join(affected, KEY, "left_anti")
-        result.commit(kept.unionByName(fresh))
+        parts = distinct_parts(affected, bill_part())
+        kept = store.read("matches", MATCH, parts).join(affected, KEY, "left_anti")
+        store.commit(store.stage("matches", kept.unionByName(fresh).withColumn("part", bill_part()), MATCH, parts))
 
-    return StreamJob(tagged, f"{root}/checkpoint", update, lambda: conform(read_or_empty(result, spark, MATCH), MATCH))
+    return StreamJob(tagged, f"{root}/checkpoint", update, lambda: store.read("matches", MATCH))
