@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = (
     "bills", "bill_lines", "app_orders", "stock_moves", "outlets", "staff", "product_defs", "product_map",
-    "barcodes", "shop_stock", "branch_setup", "target_sheet",
+    "barcodes", "shop_stock", "branch_setup", "target_sheet", "transfer_times",
+    "shop_incidents", "cash_closing", "attendance",
 )
 
 

@@ -46,3 +46,18 @@ def id_from_label(label) -> Column:
 def name_or_id(name, ident) -> Column:
     """The name, or ``ID: n`` when the name is missing."""
     return F.coalesce(_col(name), F.concat(F.lit("ID: "), _col(ident).cast("string")))
+
+
+def names_in_label(label, first: str, second: str) -> list[Column]:
+    """The two names of a label such as ``name - place (Target: 5)``: what stands before the first `` - ``, and
+    what follows up to the next `` - `` or `` (``."""
+    parts = F.split(_col(label), " - ", 2)
+    rest = F.coalesce(F.get(parts, F.lit(1)), F.lit(""))
+    return [parts[0].alias(first), F.split(rest, r" - | \(", 2)[0].alias(second)]
+
+
+def amount_from_text(c, currency: str = "PKR") -> Column:
+    """The number written as text, with or without the currency, thousands commas and outer blanks; null when
+    the rest is no number."""
+    plain = F.trim(F.replace(F.replace(_col(c), F.lit(currency), F.lit("")), F.lit(","), F.lit("")))
+    return plain.try_cast("decimal(18,2)")

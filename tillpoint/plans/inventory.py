@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpoint.functions.times import HOUR, wall_micros
 from tillpoint.operators.current import distinct_by
 from tillpoint.operators.filters import ts_literal, window_condition
 from tillpoint.operators.shape import conform, top_n
@@ -171,3 +172,43 @@ def stock_valuation_by_shop(spark, source) -> DataFrame:
         )
     )
     return conform(out, STOCK_VALUE)
+
+
+LEAD_TIMES = (
+    "dispatch_shop_id BIGINT, receive_shop_id BIGINT, timed_lines BIGINT, under_way BIGINT, clock_errors BIGINT, "
+    "avg_hours DOUBLE, median_hours DOUBLE, p90_hours DOUBLE, max_hours DOUBLE"
+)
+
+
+def transfer_lead_times(spark, source) -> DataFrame:
+    """Per route between shops: how many hours transferred lines take from dispatch to receipt, how many are
+    still under way, and how many were received before dispatch by their clocks.
+
+    Median and 90th percentile are lead times that occur: the shortest that at least half, or nine tenths, of
+    the timed lines do not exceed. Lines are counted by full hours first and ranked only within an hour, so a
+    busy route is neither held in memory nor sorted in one task.
+    """
+    t = load_tables(spark, source)
+    route = ["dispatch_shop_id", "receive_shop_id"]
+    lines = moves_distinct(t).select("str_item_id", *route).join(t.transfer_times, "str_item_id")
+    micros = wall_micros(F.col("received_at")) - wall_micros(F.col("dispatched_at"))
+    lines = lines.select(*route, micros.alias("micros"), F.floor(micros / HOUR).alias("hour"),
+                         (F.col("dispatched_at").isNotNull() & F.col("received_at").isNull()).alias("under_way"))
+    timed = F.col("micros") >= 0
+    by_hour = lines.groupBy(*route, F.when(timed, F.col("hour")).alias("hour")).agg(
+        F.count_if(timed).alias("timed"), F.count_if("under_way").alias("under_way"), F.count_if(F.col("micros") < 0).alias("errors"),
+        F.sum(F.when(timed, F.col("micros"))).alias("total"), F.max(F.when(timed, F.col("micros"))).alias("longest"))
+    hours = by_hour.where("timed > 0").withColumns({
+        "upto": F.sum("timed").over(Window.partitionBy(*route).orderBy("hour")), "n": F.sum("timed").over(Window.partitionBy(*route))})
+    place = F.row_number().over(Window.partitionBy(*route, "hour").orderBy("micros"))
+    ranked = lines.where(timed).withColumn("place", place).join(
+        hours.select(*route, "hour", (F.col("upto") - F.col("timed")).alias("before"), "n"), [*route, "hour"])
+    at = lambda tenths: F.max(F.when(F.col("before") + F.col("place") == F.expr(f"(n * {tenths} + 9) div 10"), F.col("micros")))
+    quantiles = ranked.groupBy(*route).agg(at(5).alias("median"), at(9).alias("p90"))
+    totals = by_hour.groupBy(*route).agg(*[F.sum(c).alias(c) for c in ("timed", "under_way", "errors", "total")],
+                                         F.max("longest").alias("longest"))
+    out = totals.join(quantiles, route, "left").select(
+        *route, F.col("timed").alias("timed_lines"), "under_way", F.col("errors").alias("clock_errors"),
+        F.try_divide(F.col("total"), F.col("timed") * HOUR).alias("avg_hours"),
+        *[(F.col(c) / HOUR).alias(f"{name}_hours") for c, name in (("median", "median"), ("p90", "p90"), ("longest", "max"))])
+    return conform(out, LEAD_TIMES)

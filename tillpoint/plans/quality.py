@@ -91,7 +91,8 @@ def null_violations(spark, source) -> DataFrame:
     return conform(_union(parts), "table_name STRING, column_name STRING, null_count BIGINT")
 
 
-PROFILED = tuple(SCHEMAS)
+#: The tables that reports and jobs start from; operational logs are left out.
+PROFILED = tuple(name for name in SCHEMAS if name not in ("transfer_times", "shop_incidents", "cash_closing", "attendance"))
 
 
 def table_profile(spark, source, tables: Sequence[str] = PROFILED, samples: bool = True) -> DataFrame:

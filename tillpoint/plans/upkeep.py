@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.operators.current import current_bills
 from tillpoint.operators.shape import conform
 from tillpoint.plans.ingest import merge_bill_versions
 from tillpoint.session import work_root
@@ -42,7 +43,9 @@ def stage_bills(store: PartedTables, table: str, batch: DataFrame) -> tuple[Stag
     batch = conform(batch, BILLS)
     parts = distinct_parts(batch, bill_part())
     before = store.read(table, BILLS, parts)
-    staged = store.stage(table, merge_bill_versions(before, batch).withColumn("part", bill_part()), BILLS, parts)
+    new = {part for name, part in store.runs() if name == table}.isdisjoint(parts)
+    merged = current_bills(batch) if new else merge_bill_versions(before, batch)
+    staged = store.stage(table, merged.withColumn("part", bill_part()), BILLS, parts)
     keys = batch.select(*BILL_KEY).distinct()
     return staged, *[rows.join(keys, list(BILL_KEY), "left_semi") for rows in (before, staged.rows)]
 

@@ -51,6 +51,23 @@ TARGET_SHEET = (
     "monthly_target DECIMAL(18,2), target_type STRING, is_active BOOLEAN, created_at TIMESTAMP_NTZ"
 )
 
+TRANSFER_TIMES = "str_item_id BIGINT, dispatched_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
+
+SHOP_INCIDENTS = (
+    "incident_id BIGINT, kind STRING, shop_id BIGINT, occurred_at TIMESTAMP_NTZ, product_item_id BIGINT, "
+    "qty DECIMAL(18,2), customer_id BIGINT, complaint_status_id BIGINT, updated_at TIMESTAMP_NTZ"
+)
+
+CASH_CLOSING = (
+    "closing_id BIGINT, shop_id BIGINT, tr_type STRING, last_closing_date TIMESTAMP_NTZ, "
+    "last_closing_amount DECIMAL(18,2), closing_date TIMESTAMP_NTZ, closing_amount DECIMAL(18,2)"
+)
+
+ATTENDANCE = (
+    "attendance_id BIGINT, shop_id BIGINT, employee_id BIGINT, attendance_date TIMESTAMP_NTZ, "
+    "time_in TIMESTAMP_NTZ, time_out TIMESTAMP_NTZ, status STRING"
+)
+
 SCHEMAS = {
     "bills": BILLS,
     "bill_lines": BILL_LINES,
@@ -64,6 +81,10 @@ SCHEMAS = {
     "shop_stock": SHOP_STOCK,
     "branch_setup": BRANCH_SETUP,
     "target_sheet": TARGET_SHEET,
+    "transfer_times": TRANSFER_TIMES,
+    "shop_incidents": SHOP_INCIDENTS,
+    "cash_closing": CASH_CLOSING,
+    "attendance": ATTENDANCE,
 }
 
 # Source keys: the columns each table declares unique.
