@@ -45,6 +45,6 @@ def json_values(c, ddl: str) -> Column:
 def json_amount(c, name: str) -> Column:
     """The number under a name of a JSON object as DECIMAL(18,2); null when it is missing, no number or would
     have to be rounded."""
-    text = json_values(mark_strings(c), f"`~{name}` STRING")[f"~{name}"]
-    exact, amount = (text.try_cast(t) for t in ("decimal(38,20)", "decimal(18,2)"))
-    return F.when((exact == amount) & (text.try_cast("double") == amount.cast("double")), amount)
+    exact, about = (json_values(mark_strings(c), f"`~{name}` {kind}")[f"~{name}"] for kind in ("DECIMAL(38,20)", "DOUBLE"))
+    amount = exact.try_cast("decimal(18,2)")
+    return F.when((exact == amount) & (about == amount.cast("double")), amount)

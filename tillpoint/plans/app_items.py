@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.json_text import is_json_object, json_amount, json_values, mark_strings
 from tillpoint.functions.names import first_chars
+from tillpoint.functions.times import wall_micros
 from tillpoint.operators.shape import conform
 from tillpoint.plans.common import bills_current
 from tillpoint.plans.upkeep import month_part
@@ -69,3 +70,45 @@ def app_order_amount_gaps(spark, source) -> DataFrame:
     both = latest.join(billed, "external_order_id").select(
         "external_order_id", "order.id", F.col("order.total").alias("app_total"), "bills", "billed_net")
     return conform(both.withColumn("gap", F.col("billed_net") - F.col("app_total")).where("gap != 0"), GAPS)
+
+
+SUGGESTIONS = (
+    "external_order_id STRING, sale_id BIGINT, shop_id BIGINT, invoice_no BIGINT, by_reference BOOLEAN, by_amount BOOLEAN, "
+    "only_match BOOLEAN"
+)
+
+
+def app_order_match_suggestions(spark, source, minutes: int = 60) -> DataFrame:
+    """Bills that may belong to app orders which no bill refers to, from among those that refer to no order.
+
+    A bill fits ``by_reference`` if its own reference field names the order, and ``by_amount`` if its shop and net
+    amount are those of the payload and it was sold within ``minutes`` after the order came in. ``only_match``
+    marks pairs in which neither side has another candidate.
+    """
+    t = load_tables(spark, source)
+    work_root(spark)
+    key = ["sale_id", "shop_id", "invoice_no"]
+    bills = bills_current(t).select(*key, "sale_date", "net_amount", "external_ref_id",
+                                    first_chars("adjustment_comments", 6).alias("ref")).checkpoint()
+    orders = t.app_orders.select("external_order_id", "created_at", F.when(is_json_object("payload"), F.col("payload")).alias("payload"))
+    lost = orders.join(bills.select(F.col("ref").alias("external_order_id")), "external_order_id", "left_anti")
+    known = orders.select(F.col("external_order_id").alias("ref")).distinct()
+    free = bills.where("ref is null").union(bills.where("ref is not null").join(known, "ref", "left_anti").select(bills.columns))
+
+    named = lost.select("external_order_id").distinct().join(
+        free.where("external_ref_id is not null").withColumnRenamed("external_ref_id", "external_order_id"), "external_order_id")
+    wanted = lost.select("external_order_id", "created_at", json_amount("payload", "outlet").alias("outlet"),
+                         json_amount("payload", "total").alias("net_amount")).where("outlet = floor(outlet)")
+    # sales and orders meet in steps of the allowed time, so a frequent amount does not pair all its orders and bills
+    step = lambda time: F.floor(wall_micros(F.col(time)) / (minutes * 60_000_000))
+    wanted = wanted.withColumn("shop_id", F.col("outlet").cast("long")).withColumn(
+        "step", F.explode(F.array(step("created_at"), step("created_at") + 1)))
+    late = wall_micros(F.col("sale_date")) - wall_micros(F.col("created_at"))
+    priced = wanted.join(free.withColumn("step", step("sale_date")), ["shop_id", "net_amount", "step"]).where(
+        (late >= 0) & (late <= minutes * 60_000_000))
+
+    flags = named.select("external_order_id", *key, F.lit(True).alias("r"), F.lit(False).alias("a")).union(
+        priced.select("external_order_id", *key, F.lit(False), F.lit(True)))
+    pairs = flags.groupBy("external_order_id", *key).agg(F.max("r").alias("by_reference"), F.max("a").alias("by_amount"))
+    count = lambda *by: F.count("*").over(Window.partitionBy(*by))
+    return conform(pairs.withColumn("only_match", (count("external_order_id") == 1) & (count(*key) == 1)), SUGGESTIONS)

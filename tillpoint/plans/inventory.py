@@ -212,3 +212,28 @@ def transfer_lead_times(spark, source) -> DataFrame:
         F.try_divide(F.col("total"), F.col("timed") * HOUR).alias("avg_hours"),
         *[(F.col(c) / HOUR).alias(f"{name}_hours") for c, name in (("median", "median"), ("p90", "p90"), ("longest", "max"))])
     return conform(out, LEAD_TIMES)
+
+
+TRANSFER_PLAN = "product_item_id BIGINT, from_shop_id BIGINT, to_shop_id BIGINT, quantity DECIMAL(19,2)"
+
+
+def stock_transfer_plan(spark, source) -> DataFrame:
+    """Transfers that bring items below their reorder level back up to it from what other outlets hold above theirs.
+
+    Needs are served one after another, the largest first, by the shops that can spare most; ties go to the smaller
+    shop. Laid end to end in these orders, needs and spare amounts of an item are two rulers: a shop sends another
+    what their two stretches have in common, so no row has to wait for the one before.
+    """
+    t = load_tables(spark, source)
+    latest = t.shop_stock.groupBy("shop_id", "product_item_id").agg(
+        F.max(F.struct("shop_inventory_id", "quantity", "closing_inv")).alias("row"))
+    over = latest.select("product_item_id", "shop_id", (F.col("row.quantity") - F.col("row.closing_inv")).alias("over")).where("over != 0")
+    side = F.col("over") > 0
+    order = Window.partitionBy("product_item_id", side).orderBy(F.abs("over").desc(), "shop_id")
+    upto = F.sum(F.abs("over")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    laid = over.withColumn("upto", upto).withColumn("start", F.col("upto") - F.abs("over"))
+    stretch = lambda rows, name: rows.select("product_item_id", F.col("shop_id").alias(f"{name}_shop_id"),
+                                             F.col("start").alias(f"{name}_start"), F.col("upto").alias(f"{name}_upto"))
+    both = stretch(laid.where(side), "from").join(stretch(laid.where(~side), "to"), "product_item_id")
+    common = F.least("from_upto", "to_upto") - F.greatest("from_start", "to_start")
+    return conform(both.withColumn("quantity", common).where("quantity > 0"), TRANSFER_PLAN)
