@@ -78,14 +78,19 @@ class _Reader(HTMLParser):
             names = " ".join(value for key, value in attrs if value and key in ("class", "id", "role"))
             self.page.blocks.append(Block(self.open[-1], tag, names))
             self.open.append(len(self.page.blocks) - 1)
+        else:
+            self.hidden.append(tag)
 
     def handle_endtag(self, tag):
-        if tag in HIDDEN:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag):]
+        if tag in self.hidden:
+            del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag):]
+        elif tag in HIDDEN:
+            pass
         elif tag == "a":
             self.link = False
-        elif tag not in INLINE and tag not in VOID and not self.hidden:
+        elif tag not in INLINE and tag not in VOID and (
+                not self.hidden or any(self.page.blocks[i].tag == tag for i in self.open[1:])):
+            self.hidden.clear()  # an element that was never closed ends with the block around it
             self.end_run()
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.page.blocks[self.open[depth]].tag == tag:
@@ -149,7 +154,8 @@ class PageModel:
         (keep0, turn1), (turn0, keep1) = self.pairs.tolist()
         own = []
         for block in page.blocks:
-            odds = self.evidence[features(block)].prod(axis=0)
+            logs = np.log(self.evidence[features(block)]).sum(axis=0)  # a product would run out of digits
+            odds = np.maximum(np.exp(logs - logs.max()), 1e-12)
             own.append((odds / odds.sum()).tolist())
         up = [list(pair) for pair in own]
         sent = [(1.0, 1.0)] * len(own)

@@ -138,7 +138,7 @@ class BenchmarkSuffixes:
 
 def _blocks(benchmark: DataFrame, window: int):
     """The benchmark in blocks of bounded size, each collected when its turn comes, and whether it is the last."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").dropna()
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     for block in range(blocks):
@@ -163,8 +163,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     A word is hit if it lies inside an occurrence of ``window`` consecutive words of an item, or of the
     whole of a shorter item. A document is contaminated when at least ``least_percent`` of its words are
-    hit. Missing texts have no words; items without id or text are left out; columns of ``docs`` with
-    these names are replaced. A benchmark beyond ``BLOCK_BYTES`` takes one pass per block; the matches of
+    hit. Missing texts have no words; items without id go by an empty one; of equally long matches the
+    first in the document is reported, then that of the smallest item; columns of ``docs`` with these names are
+    replaced. A benchmark beyond ``BLOCK_BYTES`` takes one pass per block; the matches of
     each are written, by digest of the text, before the next one starts.
     """
     text_key = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
@@ -182,13 +183,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         together = reduce(DataFrame.union, earlier).groupBy("_key").agg(F.collect_list("match").alias("_earlier"))
         out = out.withColumn("_key", text_key).join(together, "_key", "left")
         passes = F.concat(passes, F.coalesce("_earlier", F.array().cast(together.schema["_earlier"].dataType)))
-    best = F.array_max(F.transform(passes, lambda p: F.struct(
-        *[p[c].alias(c) for c in ("longest_match", "longest_start", "longest_item")])))
+    best = F.array_min(F.transform(passes, lambda p: F.struct(
+        (-p["longest_match"]).alias("shortness"), *[p[c].alias(c) for c in ("longest_start", "longest_item")])))
     found = {
         "n_words": F.col("_last.n_words"),
         "n_hit": _union_length(F.flatten(F.transform(passes, lambda p: p["hits"]))),
         "items": F.array_sort(F.array_distinct(F.flatten(F.transform(passes, lambda p: p["items"])))),
-        "longest_match": best["longest_match"],
+        "longest_match": -best["shortness"],
         "longest_start": best["longest_start"],
         "longest_item": best["longest_item"],
     }

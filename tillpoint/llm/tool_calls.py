@@ -9,6 +9,7 @@ tool's schema.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,13 @@ ID = ["conv_id", "call_id"]
 
 
 def canonical_json(value) -> str:
-    """Sorted names, no blanks, characters as they are: equal values give equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """Sorted names, no blanks, characters as they are: equal values give equal texts. Halves of a character
+    pair, which no text can hold, stay escaped."""
+    return _escape_halves(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _escape_halves(text: str) -> str:
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def schema_fault(value, schema: dict, at: str = "arguments") -> str | None:
@@ -54,13 +60,15 @@ def _check_record(schemas: dict[str, dict]):
     def check(record: bytes) -> tuple:
         call = json.loads(record)
         try:
-            call["arguments"] = json.loads(call.get("arguments") or "{}", parse_constant=_no_number)
-        except ValueError:
+            arguments = json.loads(call.get("arguments") or "{}", parse_constant=_no_number)
+            canonical_json(arguments)
+        except (ValueError, RecursionError):  # no JSON, a number out of range, or nested too deeply
             fault = "arguments: not JSON"
         else:
+            call["arguments"] = arguments
             schema = schemas.get(call.get("name"))
             fault = "name: unknown tool" if schema is None else schema_fault(call["arguments"], schema)
-        return fault, canonical_json(call)
+        return fault and _escape_halves(fault), canonical_json(call)
 
     return per_text("fault string, record string", check)
 

@@ -39,9 +39,10 @@ def host_suffixes(host: Column) -> Column:
     return F.transform(labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels) - at), "."))
 
 
-def path_prefixes(path: Column) -> Column:
-    """``/en/a`` gives ``/``, ``/en/`` and ``/en/a``: the path itself and all that end in a slash."""
-    ends = F.filter(F.sequence(F.lit(1), F.greatest(F.length(path), F.lit(1))),
+def path_prefixes(path: Column, longest: int) -> Column:
+    """``/en/a`` gives ``/``, ``/en/`` and ``/en/a``: the path itself and all up to ``longest`` characters that end
+    in a slash."""
+    ends = F.filter(F.sequence(F.lit(1), F.greatest(F.least(F.length(path), F.lit(longest)), F.lit(1))),
                     lambda end: F.substring(path, end, F.lit(1)) == "/")
     return F.array_distinct(F.concat(F.transform(ends, lambda end: F.substring(path, F.lit(1), end)), F.array(path)))
 
@@ -66,6 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``rule`` and the ``default`` verdict. Each place (host and path) is looked up once, however many
     pages share it.
     """
+    longest = rules.agg(F.max(F.length("path"))).first()[0] or 0  # no longer prefix can meet a rule
     sites = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     signature = F.struct(
         _digest(F.col("host"), F.col("path")).alias("digest"), F.concat("host", "path").alias("rule"),
@@ -75,7 +77,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     expressions = (
         sites.select("host", "path").distinct()
         .withColumn("suffix", F.explode(host_suffixes(F.col("host"))))
-        .withColumn("start", F.explode(path_prefixes(F.col("path"))))
+        .withColumn("start", F.explode(path_prefixes(F.col("path"), longest)))
         .select("host", "path", _digest(F.col("suffix"), F.col("start")).alias("own_digest"))
         .withColumn("prefix", F.substring("own_digest", 1, PREFIX_BYTES))
     )
