@@ -108,6 +108,8 @@ def monthly_commission_run(spark, source, month: str = "2026-01", rate: Decimal
     The write replaces that month's folder, also when no payout is left, so a
     rerun or a restart after a stop leaves exactly one copy of the month and
     other months untouched.
+    The old rows go before the new ones are written: do not read the month
+    while the run lasts.
     """
     t = load_tables(spark, source)
     if path is None:

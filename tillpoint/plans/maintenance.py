@@ -156,14 +156,14 @@ def update_targets_by_key(spark, source, changes: DataFrame) -> DataFrame:
 
 
 def delete_targets_by_key(spark, source) -> DataFrame:
-    """Delete employee targets whose employee is missing or unknown to staff."""
+    """Delete employee targets whose employee is missing, or unknown to staff. A target without a shop has no
+    key, so it stays if it names an employee."""
     t = load_tables(spark, source)
     existing = _employee_targets(t)
     staff_ids = t.staff.select(F.col("shop_employee_id").alias("employee_id"))
-    gone = existing.where(F.col("employee_id").isNull()).unionByName(
-        existing.where(F.col("employee_id").isNotNull()).join(staff_ids, "employee_id", "left_anti")
-    )
-    kept = delete_by_key(existing, gone, ["shop_id", "employee_id"])
+    named = existing.where(F.col("employee_id").isNotNull())
+    gone = named.where(F.col("shop_id").isNotNull()).join(staff_ids, "employee_id", "left_anti")
+    kept = delete_by_key(named, gone, ["shop_id", "employee_id"])
     return commit(spark, t, "employee_targets", kept, EMPLOYEE_TARGETS)
 
 

@@ -1,7 +1,3 @@
-WITH ex AS (SELECT target_id, shop_id, employee_id, monthly_target, is_active FROM target_sheet WHERE kind = 'employee'),
-gone AS (
-    SELECT DISTINCT shop_id, employee_id FROM ex
-    WHERE employee_id IS NULL OR employee_id NOT IN (SELECT shop_employee_id FROM staff WHERE shop_employee_id IS NOT NULL)
-)
-SELECT * FROM ex
-WHERE NOT EXISTS (SELECT 1 FROM gone g WHERE g.shop_id IS NOT DISTINCT FROM ex.shop_id AND g.employee_id IS NOT DISTINCT FROM ex.employee_id)
+SELECT target_id, shop_id, employee_id, monthly_target, is_active FROM target_sheet
+WHERE kind = 'employee' AND employee_id IS NOT NULL
+  AND (shop_id IS NULL OR employee_id IN (SELECT shop_employee_id FROM staff WHERE shop_employee_id IS NOT NULL))
