@@ -4,7 +4,9 @@ Documents become runs of token ids; only those longer than a sequence are cut. T
 blocks of bounded size. Each block starts from best-fit decreasing, and where that needs more sequences than
 the token count allows, islands of solutions evolve it: a child takes over whole well-filled sequences of
 one parent, drops those of the other that repeat a piece, and best-fits the displaced pieces. After every
-epoch each island passes its best solution on to the next one.
+epoch each island passes its best solution on to the next one. Sequences that are full from the start stay as
+they are. The emptiest sequence of every block is opened again, and these pieces are packed together in further
+rounds.
 """
 
 from __future__ import annotations
@@ -120,7 +122,17 @@ def crossover(one: Sequences, other: Sequences, chance: random.Random) -> Sequen
 
 
 def evolve(lengths: list[int], elites: list[list[list[int]]], capacity: int, seed: int) -> list[list[list[int]]]:
-    """The two best solutions after some generations, starting from ``elites``."""
+    """The two best solutions after some generations, starting from ``elites``. Full sequences that all of these
+    have in common stay."""
+    full = set.intersection(*[{tuple(sorted(m)) for m in members if sum(lengths[i] for i in m) == capacity} for members in elites])
+    rest = sorted(set(range(len(lengths))) - {i for members in full for i in members})
+    place = {piece: at for at, piece in enumerate(rest)}
+    elites = [[[place[i] for i in m] for m in members if tuple(sorted(m)) not in full] for members in elites]
+    found = _evolve([lengths[i] for i in rest], elites, capacity, seed)
+    return [[list(m) for m in full] + [[rest[i] for i in m] for m in members] for members in found]
+
+
+def _evolve(lengths: list[int], elites: list[list[list[int]]], capacity: int, seed: int) -> list[list[list[int]]]:
     chance, fewest = random.Random(seed), -(-sum(lengths) // capacity)
     population = []
     for members in elites:
@@ -166,8 +178,9 @@ def improve_blocks(blocks: DataFrame, capacity: int) -> DataFrame:
     """``block`` and its best ``evolved`` solution, from ``blocks`` (``block``, ``lengths``, ``solution``)."""
     state = blocks.select("block", "lengths", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
                           F.array("solution").alias("elites"))
-    step = _evolve_islands(capacity)
+    step, tasks = _evolve_islands(capacity), max(1, blocks.count() * ISLANDS)
     for epoch in range(EPOCHS):
+        state = state.repartition(tasks, "block", "island")  # small rows, but much work on each
         evolved = state.select("block", "lengths", "island", step(
             "lengths", "elites", F.xxhash64("block", "island", F.lit(epoch))).alias("elites"))
         together = evolved.groupBy("block").agg(
@@ -192,28 +205,40 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
     pieces = docs.select("doc_id", F.inline(token_pieces("text", tokenizer, capacity))).checkpoint()
     pieces = pieces.withColumn("item", F.monotonically_increasing_id())  # stable: the checkpoint fixes the order
     part = F.col("length") < capacity
-    n_blocks = max(1, -(-pieces.where(part).count() // BLOCK_PIECES))
-    whole = pieces.where(~part).select("doc_id", "piece", "start", "length", "ids_crc32",
-                                       (-1 - F.col("item")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-
     names = ["item", "doc_id", "piece", "start", "length", "ids_crc32"]
-    blocks = pieces.where(part).groupBy(F.pmod(F.xxhash64("item"), F.lit(n_blocks)).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct(*names))).alias("items"))
+    packed = pieces.where(~part).select(*names[1:], (-1 - F.col("item")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    loose, n, more, rounds = pieces.where(part).select(names), pieces.where(part).count(), True, 0
+    while more:
+        solved = _solve_blocks(loose, -(-n // BLOCK_PIECES), rounds, capacity)
+        last = solved.agg(F.count("*").alias("blocks"), F.sum(F.size(F.element_at("solution", -1))).alias("pieces")).first()
+        more = last["blocks"] > 1 and 2 * last["pieces"] <= n
+        kept = F.slice("solution", F.lit(1), F.size("solution") - int(more))
+        places = _place_pieces()(kept, F.col("lengths")).alias("place")
+        placed = solved.select("block", F.inline(F.arrays_zip("items", places)))
+        packed = packed.union(placed.where("place is not null").select(
+            *[f"items.{name}" for name in names[1:]],
+            ((F.lit(rounds) * (1 << 36) + F.col("block")) * (1 << 20) + F.col("place.sequence")).alias("sequence_id"), "place.offset"))
+        loose, n, rounds = placed.where("place is null").select("items.*"), last["pieces"], rounds + 1
+    return packed
+
+
+def _solve_blocks(pieces: DataFrame, n_blocks: int, seed: int, capacity: int) -> DataFrame:
+    """``pieces`` dealt into blocks, with the best ``solution`` found for each, its emptiest sequence last."""
+    blocks = pieces.groupBy(F.pmod(F.xxhash64("item", F.lit(seed)), F.lit(max(1, n_blocks))).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct(*pieces.columns))).alias("items"))
     lengths = F.transform("items", lambda i: i["length"].cast("int"))
     blocks = blocks.withColumn("lengths", lengths).withColumn("solution", _first_solution(capacity)("lengths")).checkpoint()
-    tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
+    tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
     unsolved = blocks.where(F.size("solution") > F.ceil(tokens / capacity))
-    solved = blocks.join(improve_blocks(unsolved, capacity), "block", "left")
-
-    placed = solved.select("block", F.inline(F.arrays_zip(
-        "items", _place_pieces()(F.coalesce("evolved", "solution"), F.col("lengths")).alias("place"))))
-    return whole.union(placed.select(
-        *[f"items.{name}" for name in names[1:]],
-        (F.col("block") * (1 << 20) + F.col("place.sequence")).alias("sequence_id"), "place.offset"))
+    solved = blocks if unsolved.isEmpty() else blocks.join(improve_blocks(unsolved, capacity), "block", "left").withColumn(
+        "solution", F.coalesce("evolved", "solution"))
+    fill = lambda members: F.aggregate(members, F.lit(0), lambda total, i: total + F.col("lengths")[i])
+    by_fill = F.array_sort(F.transform("solution", lambda m: F.struct((-fill(m)).alias("room"), m.alias("members"))))
+    return solved.select("block", "items", "lengths", F.transform(by_fill, lambda s: s["members"]).alias("solution")).checkpoint()
 
 
 def _places(solution: pa.Array, lengths: pa.Array) -> pa.Array:
-    """The sequence and offset of each piece, in the order of the lengths."""
+    """The sequence and offset of each piece, in the order of the lengths; none for pieces that no sequence has."""
     found = []
     for sequences, sizes in zip(solution.to_pylist(), lengths.to_pylist()):
         places = [None] * len(sizes)

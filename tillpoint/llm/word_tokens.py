@@ -5,15 +5,23 @@ from __future__ import annotations
 import json
 import struct
 from functools import lru_cache
+from unicodedata import normalize
 
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 #: Words, and parts of words, kept per worker process.
-CACHED = 120_000
+CACHED = 300_000
 #: Characters by which byte-level tokenizers write the bytes that are not printable in Latin-1.
 BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: Up to here Python and every tokenizer compose and lower-case characters alike.
+_BEYOND_LATIN = "\u0250"
+#: Longer words, as in scripts without blanks, are not kept.
+LONGEST_KEPT = 64
+#: Stands for the mark that such a tokenizer puts at the end of a word.
+WORD_END = "\0"
 
 
 class _Filled(dict):
@@ -28,6 +36,8 @@ class _Filled(dict):
         found = self.former.get(key)
         if found is None:
             found = self.value(key)
+        if len(key) > LONGEST_KEPT:
+            return found
         if len(self) >= CACHED:
             self.former = dict(self)
             self.clear()
@@ -56,8 +66,9 @@ class WordTokens:
         self.pattern = (regex.compile(parts[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
                         if by_word else None)
         steps = (form["normalizer"] or {}).get("normalizers", [])
-        self.lowers_ascii = [step["type"] for step in steps] == ["NFC", "Replace", "Lowercase"]
+        self.lowers = [step["type"] for step in steps] == ["NFC", "Replace", "Lowercase"]
         self.keeps_letters = by_word and self.pattern.findall(LETTERS) == [LETTERS]
+        self.merger = _rank_merger(form["model"]) if by_word else None
         self.words, self.parts = _Filled(self._word), _Filled(self._part)
 
     def ids(self, text: bytes) -> bytes:
@@ -67,20 +78,38 @@ class WordTokens:
         return b"".join(map(self.words.__getitem__, text.split()))
 
     def _word(self, word: bytes) -> bytes:
-        if self.lowers_ascii and word.isascii():
-            text = word.lower().decode()
-            if self.keeps_letters and word.isalpha():
-                return self.parts[text]
-        else:
-            text = word.decode()
-            text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        text = word.decode()
+        if self.lowers and (word.isascii() or max(text) < _BEYOND_LATIN):
+            text = normalize("NFC", text).lower()
+            if self.keeps_letters and text.isalpha() and word.isascii():
+                return self._part(text)
+        elif self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
         return b"".join(map(self.parts.__getitem__, self.pattern.findall(text)))
 
     def _part(self, part: str) -> bytes:
+        if self.merger and WORD_END not in part:
+            return _packed(self.merger.encode_ordinary(part + WORD_END))
         own = part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
         return _packed([token.id for token in self.model.tokenize(own)])
 
 
+def _rank_merger(model: dict) -> tiktoken.Encoding | None:
+    """A faster encoder of single words for byte-pair models that number their tokens in the order of their
+    merges: the pair that makes the token with the smallest id is then always merged first. None for others."""
+    suffix, vocabulary = model.get("end_of_word_suffix"), model["vocab"]
+    merged = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model.get("merges", ())]
+    if not suffix or not merged or merged != sorted(set(merged)):
+        return None
+    byte = {chr(code): bytes([value]) for value, code in BYTE_CHARACTERS.items()}
+    ranks = {}
+    for token, number in vocabulary.items():
+        stem, end = (token.removesuffix(suffix), WORD_END.encode()) if token.endswith(suffix) else (token, b"")
+        if all(c in byte or c.isprintable() and ord(c) < 256 for c in stem):
+            ranks[b"".join(byte.get(c) or c.encode("latin-1") for c in stem) + end] = number
+    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
