@@ -263,11 +263,17 @@ def _keywords() -> list[tuple[str, bytes]]:
 
 def standing(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
     """Detections (begin, end, rule) that lie inside no other of the same or a higher priority; of equal
-    places the first by priority and label stands."""
+    places the first by priority and label stands.
+
+    In the order of their places, all that may hold a detection come before it, so the furthest end of each
+    priority decides.
+    """
     kept: list[tuple[int, int, Rule]] = []
-    for begin, end, rule in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1], f[2].label)):
-        if not any(b <= begin and end <= e for b, e, _ in kept):
+    furthest: dict[int, int] = {}
+    for begin, end, rule in sorted(found, key=lambda f: (f[0], -f[1], -f[2].priority, f[2].label)):
+        if not any(own >= rule.priority and reach >= end for own, reach in furthest.items()):
             kept.append((begin, end, rule))
+            furthest[rule.priority] = end
     return kept
 
 
