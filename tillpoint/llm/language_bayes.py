@@ -14,13 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm.texts import bound_batches, per_text
+from tillpoint.llm.texts import bound_batches, per_batch
+from tillpoint.session import work_root
 
 BUCKETS = 1 << 14
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
 #: More languages than this point to a column that holds something else.
 MAX_LANGUAGES = 1000
+#: Cells (different buckets of some texts, times languages) that are scored at once.
+CELLS = 1 << 21
 
 
 @lru_cache(maxsize=1)
@@ -28,24 +31,24 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def gram_buckets(text: str) -> np.ndarray:
-    """The bucket of every character n-gram of the text's words; empty without letters.
+def gram_counts(text: str) -> np.ndarray | None:
+    """How many character n-grams of the text's words fall into each bucket; None without letters.
 
     Letters are lower-cased, and each run of other characters counts as one blank.
     """
     codes = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
     letter = _letters()[codes]
     if not letter.any():
-        return np.empty(0, np.int64)
+        return None
     codes = np.where(letter, codes, 32)
     after_letter = np.concatenate(([True], letter[:-1]))
     codes = np.concatenate(([32], codes[letter | after_letter], [32])).astype(np.uint32)
-    found, key = [], np.zeros(len(codes), np.uint32)
+    counts, key = np.zeros(BUCKETS, np.int64), np.zeros(len(codes), np.uint32)
     for order in range(1, max(ORDERS) + 1):
         key = key[:len(codes) - order + 1] * np.uint32(0x01000193) + codes[order - 1:] + np.uint32(order)
         if order in ORDERS:
-            found.append((key * np.uint32(0x9E3779B1)) >> np.uint32(18))
-    return np.concatenate(found).astype(np.int64)
+            counts += np.bincount((key * np.uint32(0x9E3779B1)) >> np.uint32(18), minlength=BUCKETS)
+    return counts
 
 
 @dataclass(frozen=True)
@@ -56,19 +59,36 @@ class LanguageModel:
     log_probability: np.ndarray
     log_prior: np.ndarray
 
-    def predict(self, text: bytes | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability; ``und`` and 0 without letters."""
-        grams = gram_buckets(text.decode()) if text and self.languages else ()
-        if not len(grams):
-            return UNKNOWN, 0.0
-        total = self.log_prior + self.log_probability[grams].sum(axis=0, dtype=np.float64)
-        share = np.exp(total - total.max())
-        best = int(share.argmax())
-        return self.languages[best], float(share[best] / share.sum())
+    def predict(self, texts: list[bytes | None]) -> tuple[list[str], list[float]]:
+        """The likeliest language of each text and its posterior probability; ``und`` and 0 without letters."""
+        langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        rows, buckets, counts, cells = [], [], [], 0
+        for row, text in enumerate(texts):
+            grams = gram_counts(text.decode()) if text and self.languages else None
+            if grams is not None:
+                used = np.flatnonzero(grams)
+                rows.append(row)
+                buckets.append(used)
+                counts.append(grams[used])
+                cells += len(used) * len(self.languages)
+            if rows and (cells >= CELLS or row == len(texts) - 1):
+                for at, share in zip(rows, self._shares(buckets, counts)):
+                    best = int(share.argmax())
+                    langs[at], scores[at] = self.languages[best], float(share[best])
+                rows, buckets, counts, cells = [], [], [], 0
+        return langs, scores
+
+    def _shares(self, buckets: list[np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
+        """Posterior probabilities, one row per text: a sparse matrix of counts times the log probabilities."""
+        starts = np.cumsum([0, *map(len, buckets[:-1])])
+        terms = self.log_probability[np.concatenate(buckets)] * np.concatenate(counts)[:, None].astype(np.float64)
+        total = self.log_prior + np.add.reduceat(terms, starts, axis=0)
+        share = np.exp(total - total.max(axis=1, keepdims=True))
+        return share / share.sum(axis=1, keepdims=True)
 
     def column(self, text: Column | str) -> Column:
         """Struct column (``lang``, ``score``) for a text column."""
-        return per_text("lang string, score double", self.predict)(text)
+        return per_batch("lang string, score double", self.predict)(text)
 
 
 def _count_grams(batches):
@@ -78,9 +98,8 @@ def _count_grams(batches):
         for lang, text in ((lang.as_py(), text.as_py()) for lang, text in zip(*batch.columns)):
             counts = sums.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
             counts[0] += 1
-            grams = gram_buckets(text)
-            if len(grams):
-                counts[1:] += np.bincount(grams, minlength=BUCKETS)
+            if (grams := gram_counts(text)) is not None:
+                counts[1:] += grams
     for lang, counts in sums.items():
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
@@ -95,13 +114,14 @@ def train(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     language and answers ``und``.
     """
     bound_batches(labelled.sparkSession)
+    work_root(labelled.sparkSession)
     rows = labelled.select("lang", "text").dropna()
     sums = rows.mapInArrow(_count_grams, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(
-        F.sum("n").alias("n"))
+        F.sum("n").alias("n")).checkpoint()
+    if sums.where("bucket = -1").count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     found = sums.toArrow()
     languages = sorted(set(found["lang"].to_pylist()))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     counts = np.zeros((BUCKETS + 1, len(languages)))
     place = {lang: i for i, lang in enumerate(languages)}
     counts[found["bucket"].to_numpy() + 1, [place[x] for x in found["lang"].to_pylist()]] = found["n"].to_numpy()
