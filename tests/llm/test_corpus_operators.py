@@ -302,7 +302,10 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
               (2, 8, "result", "c", None, None, None, "other"), (None, 1, "call", "a", None, None, None, None)]
     frame = spark.createDataFrame(events, "conv_id long, turn long, kind string, call_id string, name string, "
                                           "arguments string, after string, content string")
-    found = {(r.conv_id, r.call_id): r for r in tool_calls.link_tool_calls(frame, schema).collect()}
+    rows = tool_calls.link_tool_calls(frame.union(frame.where("turn = 3")), schema).collect()
+    assert sorted((r.turn, r.status, r.step) for r in rows if r.turn == 9 or r.conv_id is None) == [(1, "unidentified", None), (9, "unanswered", 0)]
+    found = {(r.conv_id, r.call_id): r for r in rows if r.turn != 9 and r.conv_id}
+    assert len(found) == len(rows) - 2
     assert {k: (r.status, r.step) for k, r in found.items()} == {
         (1, "a"): ("linked", 0), (1, "b"): ("unanswered", 1), (1, "c"): ("unanswered", 2), (1, "d"): ("unanswered", None),
         (1, "e"): ("unanswered", None), (1, "f"): ("unanswered", 0), (1, "z"): ("orphan", None), (2, "c"): ("orphan", None)}

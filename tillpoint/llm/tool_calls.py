@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.llm.texts import per_text
@@ -20,6 +20,7 @@ from tillpoint.session import work_root
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
          "null": type(None)}
 ID = ["conv_id", "call_id"]
+REST = ["turn", "name", "arguments", "after", "content"]
 
 
 def canonical_json(value) -> str:
@@ -97,28 +98,48 @@ def call_steps(calls: DataFrame) -> DataFrame:
     return state.select(*ID, F.expr("if(back is null, step, null)").alias("step"))
 
 
+def _awaited(calls: DataFrame) -> DataFrame:
+    """Calls as ``call_steps`` takes them, where identifier and number ``nth`` together name a call.
+
+    An ``after`` means the latest call with that identifier at an earlier turn, or its first without one.
+    """
+    call = F.struct("call_id", "nth")
+    nothing = F.lit(None).cast("struct<call_id: string, nth: int>")
+    named = calls.select("conv_id", F.col("call_id").alias("named"), "turn", F.lit(1).alias("place"), "nth", nothing.alias("call"))
+    uses = calls.where("after is not null").select(
+        "conv_id", F.col("after").alias("named"), "turn", F.lit(0).alias("place"), F.lit(None).cast("int").alias("nth"), call.alias("call"))
+    before = Window.partitionBy("conv_id", "named").orderBy("turn", "place").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.coalesce(F.last("nth", ignorenulls=True).over(before), F.lit(1))
+    found = named.union(uses).withColumn("latest", latest).where("call is not null").select(
+        "conv_id", F.col("call").alias("call_id"), F.struct(F.col("named").alias("call_id"), F.col("latest").alias("nth")).alias("after"))
+    return found.union(calls.where("after is null").select("conv_id", call, nothing))
+
+
 def link_tool_calls(events: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per tool call or stray result of ``events``.
 
     ``events``: ``conv_id``, ``turn``, ``kind`` (``call`` or ``result``), ``call_id``, ``name``,
     ``arguments`` (JSON text), ``after`` (the call whose result this one uses) and ``content`` (of a result).
     The rows have ``status`` (``linked``, ``unanswered`` or ``orphan``, a result without a call), ``step``,
-    ``fault`` (null when the arguments keep the schema) and the canonical ``record``. An identifier that
-    comes twice in a conversation counts at its first turn, then by the other columns. Events without
-    conversation or identifier cannot be linked and are left out.
+    ``fault`` (null when the arguments keep the schema) and the canonical ``record``. Where a conversation uses
+    an identifier again, its nth call by turn meets its nth result; repeated rows count once. Events without
+    conversation or identifier have the status ``unidentified`` and no step. Events of another kind are left out.
     """
     work_root(events.sparkSession)
-    events = events.dropna(subset=ID)
-    call = F.struct("turn", "name", "arguments", "after")
-    calls = events.where("kind = 'call'").groupBy(*ID).agg(F.min(call).alias("call")).select(
-        *ID, "call.*", F.lit(True).alias("called")).checkpoint()
-    results = events.where("kind = 'result'").groupBy(*ID).agg(F.min(F.struct("turn", "content")).alias("result"))
-    linked = calls.join(call_steps(calls), ID).join(results.hint("shuffle_hash"), ID, "full")
-    record = F.to_json(F.struct(
-        F.col("call_id").alias("id"), "name", "arguments", "after", F.col("result.content").alias("result")))
+    events = events.where("kind in ('call', 'result')").select(*ID, "kind", *REST)
+    known = events.dropna(subset=ID).repartition(*ID).distinct()
+    known = known.withColumn("nth", F.row_number().over(Window.partitionBy(*ID, "kind").orderBy(*REST)))
+    calls = known.where("kind = 'call'").select(*ID, "nth", *REST[:-1], F.lit(True).alias("called")).checkpoint()
+    results = known.where("kind = 'result'").select(*ID, "nth", F.struct("turn", "content").alias("result"))
+    steps = call_steps(_awaited(calls)).select("conv_id", "call_id.*", "step")
     status = F.when(F.col("called").isNull(), "orphan").when(F.col("result").isNull(), "unanswered").otherwise("linked")
-    return linked.select(
-        *ID, F.coalesce("turn", "result.turn").alias("turn"), "step", "name", status.alias("status"),
-        _check_record(schemas)(record).alias("checked"),
-    ).select(*ID, "turn", "step", "name", "status", F.expr("if(status = 'orphan', null, checked.fault)").alias("fault"),
-             "checked.record")
+    linked = calls.join(steps, [*ID, "nth"]).join(results.hint("shuffle_hash"), [*ID, "nth"], "full").select(
+        *ID, F.coalesce("turn", "result.turn").alias("turn"), "step", *REST[1:-1], "result.content",
+        F.coalesce("called", F.lit(False)).alias("called"), status.alias("status"))
+    loose = events.where("conv_id is null or call_id is null").select(
+        *ID, "turn", F.lit(None).cast("long").alias("step"), *REST[1:], (F.col("kind") == "call").alias("called"),
+        F.lit("unidentified").alias("status"))
+    record = F.to_json(F.struct(F.col("call_id").alias("id"), "name", "arguments", "after", F.col("content").alias("result")))
+    return linked.union(loose).select(
+        *ID, "turn", "step", "name", "status", "called", _check_record(schemas)(record).alias("checked"),
+    ).select(*ID, "turn", "step", "name", "status", F.expr("if(called, checked.fault, null)").alias("fault"), "checked.record")
