@@ -62,6 +62,13 @@ class PartedTables:
         return Staged(table, self._rows(table, ddl, [(part, run) for part in written]),
                       dict.fromkeys(parts) | dict.fromkeys(written, run))
 
+    def stage_part(self, table: str, rows: DataFrame, ddl: str, part: str, replaced: Sequence[str] = ()) -> Staged:
+        """Writes ``rows``, without moving them between tasks, as the part ``part``; once committed, it also takes the
+        place of the parts ``replaced``."""
+        run = uuid.uuid4().hex
+        conform(rows, ddl).write.parquet(f"{self.root}/{table}/run={run}/part={part}")
+        return Staged(table, self._rows(table, ddl, [(part, run)]), dict.fromkeys(replaced) | {part: run})
+
     def _folders(self, path: str) -> list[str]:
         context = self.spark.sparkContext
         place = context._jvm.org.apache.hadoop.fs.Path(path)
