@@ -3,9 +3,12 @@ products, partial aggregation, pushed-down filters and pruned columns."""
 
 import contextlib
 import io
+from decimal import Decimal as D
 
 import pytest
 
+from support import frame
+from tillpoint.operators.allocation import allocate
 from tillpoint.plans import channel, insights, inventory, products, quality, reconcile, sales, targets
 from tillpoint.sources.tables import Tables
 
@@ -81,3 +84,12 @@ def test_reports_on_the_curated_bill_table_prune_months_and_agree(spark, data_ro
                    reconcile.recon_counts, reconcile.branch_scorecard):
         raw = sorted(map(tuple, report(spark, folder).collect()))
         assert sorted(map(tuple, report(spark, curated).collect())) == raw
+
+
+def test_allocation_finds_repeated_lines_without_hash_tables(spark):
+    line = dict(sale_id=1, shop_id=1, qty=D("1.00"), unit_price=D("3.00"))
+    lines = [line | {"sale_line_item_id": 1}] * 2 + [line | {"sale_line_item_id": 2}, line | {"sale_line_item_id": 3, "unit_price": None}]
+    bills = frame(spark, "bills", [dict(sale_id=1, shop_id=1, invoice_no=7, net_amount=D("5.00"))])
+    out = allocate(bills, frame(spark, "bill_lines", lines), ["sale_id", "shop_id"])
+    assert "Aggregate" not in plan(out)
+    assert sorted(tuple(r) for r in out.select("sale_line_item_id", "allocated_net").collect()) == [(1, 2.5), (2, 2.5), (3, None)]

@@ -11,7 +11,9 @@ After the join every bill row sits with all lines of its key, so the bill
 value is a sum over the bill's own rows; the join's hash partitioning on the
 key already satisfies that window, so no further shuffle happens and the
 bills are planned once (a second use of the bill selection would be planned
-and shuffled again).
+and shuffled again). Repeated lines are found by the same sort that the bill
+value needs: a sort can spill early, while a ``distinct`` here would hold all rows
+of a task in two hash tables besides it.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpoint.operators.current import latest_rows
 from tillpoint.sources.schemas import BILL_KEY
 
 
@@ -54,10 +57,13 @@ def allocate(bills: DataFrame, lines: DataFrame, key: Sequence[str],
     names = dict(renamed)
     names.update(carried)
     bill_side = bills.select(*[F.col(c).alias(n) for c, n in names.items()])
-    joined = lines.join(bill_side, key).distinct().withColumn("line_value", line_value())
-    per_bill = Window.partitionBy(*[renamed[c] for c in BILL_KEY])
+    joined = lines.join(bill_side, key)
+    bill_key = [renamed[c] for c in BILL_KEY]
+    rest = [c for c in joined.columns if c not in bill_key]
+    once = latest_rows(joined, bill_key + rest, [F.lit(1)]).withColumn("line_value", line_value())
+    per_bill = Window.partitionBy(*bill_key)
     net_col = names.get("net_amount", "net_amount")
-    out = joined.withColumn("bill_value", F.sum("line_value").over(per_bill))
+    out = once.withColumn("bill_value", F.sum("line_value").over(per_bill))
     out = out.withColumn("allocated_net", allocated_share(F.col("line_value"), F.col("bill_value"), F.col(net_col)))
     extra = [n for c, n in renamed.items() if c not in carried and c not in key]
     return out.drop(*extra)
